@@ -23,10 +23,11 @@ _MAX_MILLIS = 253_402_300_799_999
 # Week offsets beyond this many weeks cannot give a valid date; they give NULL.
 _MAX_WEEK_OFFSET = 600_000
 
-# The pattern a well-formed industry code follows: 2 to 6 ASCII digits.
-CODE_PATTERN = r"^[0-9]{2,6}$"
+# The pattern a well-formed industry code follows: 2 to 6 ASCII digits. ``\z`` anchors at the
+# very end, so a trailing line break does not pass as it would with ``$``.
+CODE_PATTERN = r"^[0-9]{2,6}\z"
 # A company id: 40 lower-case hexadecimal characters.
-COMPANY_ID_PATTERN = r"^[0-9a-f]{40}$"
+COMPANY_ID_PATTERN = r"^[0-9a-f]{40}\z"
 # The registry's placeholder for an unknown company: forty zeros.
 PLACEHOLDER_COMPANY_ID = "0" * 40
 
