@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.jobs.core import DEFAULT_RUN_TS, run_refresh
 from strata.plans import annotations as ann
+from strata.plans import approx
 from strata.plans import predictions as pred
 from strata.plans import quality, registry, reports, stage
 from strata.sources import catalog
@@ -321,3 +322,26 @@ def quarantine_prediction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_annotation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotation rows split into clean and quarantined rows with their first failed rule."""
     return _quarantine(spark, data_dir, "manual_annotations", quality.annotation_rules(), "quarantine-annotations")
+
+
+# ---------------------------------------------------------------- approximate profiles
+
+
+def approx_distinct_companies_per_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct companies the classifier suggests each code for."""
+    return approx.approx_distinct_companies_per_code(_feed(spark, data_dir, "code_predictions"))
+
+
+def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of probability per model version."""
+    return approx.approx_probability_quantiles(_feed(spark, data_dir, "code_predictions"))
+
+
+def approx_top_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most often suggested confident codes, with approximate counts."""
+    return approx.approx_top_codes(_feed(spark, data_dir, "code_predictions"))
+
+
+def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULLs, empty strings and estimated distinct values for every feed column."""
+    return approx.approx_feed_profile(_feeds_by_name(spark, data_dir))
