@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.jobs.core import DEFAULT_RUN_TS, run_refresh
 from strata.plans import annotations as ann
-from strata.plans import approx
+from strata.plans import approx, learning
 from strata.plans import predictions as pred
 from strata.plans import quality, registry, reports, stage
 from strata.sources import catalog
@@ -345,3 +345,23 @@ def approx_top_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, NULLs, empty strings and estimated distinct values for every feed column."""
     return approx.approx_feed_profile(_feeds_by_name(spark, data_dir))
+
+
+# ---------------------------------------------------------------- learning
+
+
+def calibrate_predictor_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version, the isotonic map from stated probability to observed match rate."""
+    return learning.calibrate_predictor_probabilities(
+        _feed(spark, data_dir, "code_predictions"), _feed(spark, data_dir, "manual_annotations")
+    )
+
+
+def suggest_codes_for_unannotated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A suggested primary code for every company nobody annotated."""
+    return learning.suggest_codes_for_unannotated(
+        _feed(spark, data_dir, "registry_mutations"),
+        _feed(spark, data_dir, "code_predictions"),
+        _feed(spark, data_dir, "manual_annotations"),
+        DEFAULT_RUN_TS,
+    )
