@@ -358,10 +358,17 @@ def calibrate_predictor_probabilities(spark: SparkSession, data_dir: str) -> Dat
 
 
 def suggest_codes_for_unannotated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested primary code for every company nobody annotated."""
-    return learning.suggest_codes_for_unannotated(
-        _feed(spark, data_dir, "registry_mutations"),
-        _feed(spark, data_dir, "code_predictions"),
-        _feed(spark, data_dir, "manual_annotations"),
-        DEFAULT_RUN_TS,
+    """A suggested primary code for every company nobody annotated.
+
+    The candidate features are written once and read back, so the model's training passes and
+    the scoring pass read a compact table instead of recomputing the feature joins.
+    """
+    candidates = write_and_read(
+        learning.candidate_features(
+            _feed(spark, data_dir, "registry_mutations"),
+            _feed(spark, data_dir, "code_predictions"),
+            DEFAULT_RUN_TS,
+        ),
+        f"{new_run_dir(spark, 'suggest')}/candidates",
     )
+    return learning.suggest_from_candidates(candidates, _feed(spark, data_dir, "manual_annotations"))

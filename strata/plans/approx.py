@@ -1,7 +1,9 @@
 """Approximate profiles for dashboards: one pass, bounded memory, stated error.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1% relative standard
-deviation, so a 5% bound holds at five standard deviations; quantiles use Spark's
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg`` with 2^14 buckets: about 0.8%
+relative standard error, exact for small sets), so a 5% bound holds at six standard errors;
+the sketch is one compact binary buffer per group, which keeps wide profiles and many groups
+cheap. Quantiles use Spark's
 Greenwald-Khanna summary (``percentile_approx``) with rank error 1/10,000; heavy hitters use a
 frequent-items sketch (``approx_top_k``). All are mergeable partial aggregates, so the work
 spreads over every task and no group is ever gathered whole.
@@ -13,12 +15,12 @@ from collections.abc import Mapping
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# log2 of the number of buckets of the distinct-count sketches.
+DISTINCT_LG_K = 14
 # Rank accuracy of the quantile summaries: error at most 1 / QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 10_000
 # Codes the heavy-hitter sketch reports, and the items it tracks (error about 3.5 / tracked).
@@ -26,12 +28,31 @@ TOP_CODES_K = 200
 TOP_CODES_TRACKED = 16_384
 
 
+def distinct_estimate(c: Column, dtype: T.DataType) -> Column:
+    """Estimated number of distinct non-NULL values of a column, from an HLL sketch.
+
+    Values are fed to the sketch in a form that keeps them distinct: strings and integers as
+    they are, dates and timestamps as epoch numbers, anything else as its text.
+    """
+    if isinstance(dtype, (T.StringType, T.IntegerType, T.LongType, T.BinaryType)):
+        v = c
+    elif isinstance(dtype, T.DateType):
+        v = F.unix_date(c)
+    elif isinstance(dtype, T.TimestampType):
+        v = F.unix_micros(c)
+    elif isinstance(dtype, (T.ShortType, T.ByteType)):
+        v = c.cast("int")
+    else:
+        v = c.cast("string")
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(v, DISTINCT_LG_K)), F.lit(0)).cast("double")
+
+
 def approx_distinct_companies_per_code(raw: DataFrame) -> DataFrame:
     """Estimated distinct companies per suggested code (every code present is listed)."""
     return (
         raw.where(F.col("sector_code").isNotNull() & F.col("dossier_id").isNotNull())
         .groupBy("sector_code")
-        .agg(F.approx_count_distinct("dossier_id", DISTINCT_RSD).cast("double").alias("companies_estimate"))
+        .agg(distinct_estimate(F.col("dossier_id"), T.StringType()).alias("companies_estimate"))
     )
 
 
@@ -95,7 +116,7 @@ def approx_feed_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
                 (F.count(F.when(c == "", 1)) if is_text else F.lit(0).cast("long")).alias(
                     f"{f.name}__empty"
                 ),
-                F.approx_count_distinct(c, DISTINCT_RSD).alias(f"{f.name}__distinct"),
+                distinct_estimate(c, f.dataType).alias(f"{f.name}__distinct"),
             ]
         summary = df.agg(*aggs)
         per_column = F.array(

@@ -199,19 +199,22 @@ def top_suggestion(model, candidates: DataFrame) -> DataFrame:
     )
 
 
+def suggest_from_candidates(candidates: DataFrame, raw_annotations: DataFrame) -> DataFrame:
+    """Train on the annotated companies' candidates and pick each unannotated company's best
+    candidate, with the model's probability that it is the primary code."""
+    model = fit_suggester(labelled_candidates(candidates, raw_annotations))
+    annotated = latest_annotations(raw_annotations).select(F.col("company_id").alias("_a"))
+    unannotated = candidates.join(annotated, candidates["company_id"] == annotated["_a"], "left_anti")
+    return top_suggestion(model, unannotated)
+
+
 def suggest_codes_for_unannotated(
     raw_registry: DataFrame,
     raw_predictions: DataFrame,
     raw_annotations: DataFrame,
     run_date: datetime,
 ) -> DataFrame:
-    """Suggest a primary code for every company with candidates but no annotation.
-
-    The model is trained on all annotated companies' candidates; every unannotated company
-    gets its best-scoring candidate with the model's probability that it is the primary code.
-    """
-    candidates = candidate_features(raw_registry, raw_predictions, run_date)
-    model = fit_suggester(labelled_candidates(candidates, raw_annotations))
-    annotated = latest_annotations(raw_annotations).select(F.col("company_id").alias("_a"))
-    unannotated = candidates.join(annotated, candidates["company_id"] == annotated["_a"], "left_anti")
-    return top_suggestion(model, unannotated)
+    """Suggest a primary code for every company with candidates but no annotation."""
+    return suggest_from_candidates(
+        candidate_features(raw_registry, raw_predictions, run_date), raw_annotations
+    )

@@ -1,8 +1,9 @@
 """The refresh: four feeds and the previous tables through raw, stage and operational layers.
 
 One run time is used by every step. Layers are written in order -- raw, then all four stage
-tables, then the five operational tables -- and each layer is read back from its files before
-the next one starts, which cuts lineage (a lost executor only repeats the current layer) and
+tables, then the five operational tables; the tables of one layer are independent and are
+written as concurrent Spark jobs. Each layer is read back from its files before the next one
+starts, which cuts lineage (a lost executor only repeats the current layer) and
 lets the three readers of the stage registry table share one copy.
 
 A run reads the previous tables where they are and writes every table to a new output folder,
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import ods, stage
 from strata.sources import schemas as S
-from strata.sources.io import cast_to_schema, write_and_read
+from strata.sources.io import cast_to_schema, write_tables
 
 LAYERS = ("raw", "stage", "ods")
 
@@ -49,10 +50,12 @@ def read_run(spark: SparkSession, out_dir: str, names=None) -> RunOutput:
 
 def land_raw(feeds: Mapping[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
     """Replace the four raw tables with the feeds as delivered (every row, repeats included)."""
-    return {
-        name: write_and_read(cast_to_schema(feeds[name], schema), table_location(out_dir, name))
-        for name, schema in S.RAW_TABLES.items()
-    }
+    return write_tables(
+        {
+            name: (cast_to_schema(feeds[name], schema), table_location(out_dir, name))
+            for name, schema in S.RAW_TABLES.items()
+        }
+    )
 
 
 def build_stage(
@@ -140,15 +143,19 @@ def refresh(
     written.update(raw)
     if stop_after == "raw":
         return RunOutput(out_dir, written)
-    staged = {
-        name: write_and_read(df, table_location(out_dir, name))
-        for name, df in build_stage(raw, previous, run_ts).items()
-    }
+    staged = write_tables(
+        {
+            name: (df, table_location(out_dir, name))
+            for name, df in build_stage(raw, previous, run_ts).items()
+        }
+    )
     written.update(staged)
     if stop_after == "stage":
         return RunOutput(out_dir, written)
-    for name, df in build_ods(spark, staged, previous, run_ts, scoped).items():
-        written[name] = write_and_read(df, table_location(out_dir, name))
+    ods_tables = build_ods(spark, staged, previous, run_ts, scoped)
+    written.update(
+        write_tables({name: (df, table_location(out_dir, name)) for name, df in ods_tables.items()})
+    )
     return RunOutput(out_dir, written)
 
 

@@ -8,7 +8,7 @@ replace a folder as a whole; a run writes to a new location and never overwrites
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -119,6 +119,24 @@ def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return df.sparkSession.read.parquet(path)
 
 
+def write_tables(
+    frames: Mapping[str, tuple[DataFrame, str]], max_parallel: int = 8
+) -> dict[str, DataFrame]:
+    """Write several independent tables as concurrent Spark jobs; return them read back.
+
+    ``frames`` maps a name to ``(frame, path)``. Small tables leave most task slots idle when
+    written one after another; submitting the writes together lets the scheduler fill the
+    cluster. Any failed write raises after the others finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(frames) <= 1 or max_parallel <= 1:
+        return {name: write_and_read(df, path) for name, (df, path) in frames.items()}
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(frames))) as pool:
+        futures = {name: pool.submit(write_and_read, df, path) for name, (df, path) in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def seed_if_empty(target: DataFrame, seed: DataFrame) -> DataFrame:
     """The seed rows when the target has no rows, else the target unchanged.
 
