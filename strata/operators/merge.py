@@ -77,21 +77,23 @@ def _ts(run_ts: datetime) -> Column:
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Update matching keys with the source row, insert new keys, keep every other target row.
 
-    Planned as the source plus the target rows without a source match (one anti join).
+    One full outer join: the source is computed and shuffled once, and each output row is the
+    source row when the key is in the source, else the target row.
     """
-    src = cast_to_schema(source, target.schema)
-    s = src.select(*[F.col(k).alias(_src(k)) for k in keys])
-    kept = target.join(s, _key_match(target, s, keys), "left_anti")
-    return src.unionByName(kept)
+    j = _outer(target, source, keys)
+    in_s = F.col(_IN_S).isNotNull()
+    return j.select(
+        [F.when(in_s, F.col(_src(c))).otherwise(F.col(c)).alias(c) for c in target.columns]
+    )
 
 
 def merge_sync(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Make the target equal the source: upsert every source row and delete absent keys.
 
     Every target column is assigned from the source, so the result is the source itself cast
-    to the target schema; no join is needed.
+    to the target schema and no join is needed; ``keys`` are taken for the same call shape as
+    the other merges and must be unique in the source.
     """
-    del keys  # every column is assigned, so the keys decide nothing
     return cast_to_schema(source, target.schema)
 
 
