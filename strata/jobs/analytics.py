@@ -167,6 +167,11 @@ def branch_code_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.branch_code_divergence(stage.stage_registry(raw, prev))
 
 
+def registry_branch_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branch ids reported under two or more companies."""
+    return registry.registry_branch_moves(_feed(spark, data_dir, "registry_mutations"))
+
+
 # ---------------------------------------------------------------- prediction analytics
 
 
@@ -298,6 +303,14 @@ def stage_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def definition_text_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes whose text or status the next definition upsert would change."""
+    prev = catalog.read_previous(spark, data_dir)
+    return quality.definition_text_changes(
+        _feed(spark, data_dir, "code_definitions"), prev["stage_definitions"], DEFAULT_RUN_TS
+    )
+
+
 def _quarantine(spark: SparkSession, data_dir: str, feed: str, rules, label: str) -> DataFrame:
     """Tag rows, write clean rows to the raw table and failing rows to a quarantine table,
     and return both read back (clean rows with a NULL reason)."""

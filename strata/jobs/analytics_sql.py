@@ -599,3 +599,20 @@ SELECT *, CASE
                        lambda x: NOT regexp_full_match(x, '[0-9]{2,6}'))) > 0 THEN 'bad_codes'
   END AS reason
 FROM manual_annotations"""
+
+DEFINITION_TEXT_CHANGES_SQL = _with(_DEFINITIONS) + """
+SELECT o.code, o.descr_short_nl AS old_descr_short_nl, n.descr_short_nl AS new_descr_short_nl,
+       o.descr_short_en AS old_descr_short_en, n.descr_short_en AS new_descr_short_en,
+       o.status AS old_status, n.status AS new_status
+FROM prior_definition_state o JOIN def_clean n ON o.code = n.code
+WHERE o.descr_short_nl IS DISTINCT FROM n.descr_short_nl
+   OR o.descr_short_en IS DISTINCT FROM n.descr_short_en
+   OR o.status IS DISTINCT FROM n.status"""
+
+REGISTRY_BRANCH_MOVES_SQL = f"""
+SELECT branch_id, count(DISTINCT company_id) AS companies, count(*) AS rows,
+       min({_MUTATION_DATE}) AS first_date, max({_MUTATION_DATE}) AS last_date
+FROM registry_mutations
+WHERE branch_id IS NOT NULL AND company_id IS NOT NULL
+  AND mutation_year IS NOT NULL AND mutation_week IS NOT NULL
+GROUP BY branch_id HAVING count(DISTINCT company_id) >= 2"""

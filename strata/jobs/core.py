@@ -17,7 +17,7 @@ from strata.operators.merge import merge_insert_deactivate
 from strata.plans import ods, refresh as rf, stage
 from strata.sources import catalog
 from strata.sources import schemas as S
-from strata.sources.io import cast_to_schema, new_run_dir, write_and_read
+from strata.sources.io import cast_to_schema, new_run_dir, write_and_read, write_tables
 
 # The run time the maintained tables are stamped with unless a caller passes another.
 DEFAULT_RUN_TS = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -156,11 +156,13 @@ def assign_codes_unscoped(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "assign-unscoped")
     feeds = catalog.read_feeds(spark, data_dir)
     previous = catalog.read_previous(spark, data_dir)
-    staged = {
-        name: write_and_read(df, rf.table_location(run_dir, name))
-        for name, df in rf.build_stage(feeds, previous, DEFAULT_RUN_TS).items()
-        if name in ("stage_registry", "stage_predictions", "stage_annotations")
-    }
+    staged = write_tables(
+        {
+            name: (df, rf.table_location(run_dir, name))
+            for name, df in rf.build_stage(feeds, previous, DEFAULT_RUN_TS).items()
+            if name in ("stage_registry", "stage_predictions", "stage_annotations")
+        }
+    )
     out = rf.unscoped_assignments(
         staged["stage_registry"],
         staged["stage_predictions"],
@@ -174,12 +176,13 @@ def assign_codes_unscoped(spark: SparkSession, data_dir: str) -> DataFrame:
 def initial_load_company_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load: all thirteen tables start empty; returns the first assignment table."""
     run_dir = new_run_dir(spark, "initial-load")
-    empty = {}
-    for name, schema in S.ALL_TABLES.items():
-        if name not in S.RAW_TABLES:
-            empty[name] = write_and_read(
-                spark.createDataFrame([], schema), rf.table_location(f"{run_dir}/empty", name)
-            )
+    empty = write_tables(
+        {
+            name: (spark.createDataFrame([], schema), rf.table_location(f"{run_dir}/empty", name))
+            for name, schema in S.ALL_TABLES.items()
+            if name not in S.RAW_TABLES
+        }
+    )
     feeds = catalog.read_feeds(spark, data_dir)
     return rf.refresh(spark, feeds, empty, DEFAULT_RUN_TS, f"{run_dir}/first")["assignments"]
 

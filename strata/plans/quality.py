@@ -263,3 +263,37 @@ def stage_merge_preview(
 def annotation_days(raw: DataFrame) -> DataFrame:
     """Annotations with their UTC day (helper for checks over time)."""
     return raw.withColumn("day", epoch_millis_to_date("last_modified_date"))
+
+
+def definition_text_changes(
+    raw_definitions: DataFrame, prior_definitions: DataFrame, run_date: date | datetime
+) -> DataFrame:
+    """Codes whose cleaned feed row would change the text or status the stage table holds,
+    old and new side by side, for review before the upsert overwrites them."""
+    new = clean_definitions(raw_definitions, run_date).select(
+        F.col("code").alias("_code"),
+        F.col("descr_short_nl").alias("new_descr_short_nl"),
+        F.col("descr_short_en").alias("new_descr_short_en"),
+        F.col("status").alias("new_status"),
+    )
+    old = prior_definitions.select(
+        "code",
+        F.col("descr_short_nl").alias("old_descr_short_nl"),
+        F.col("descr_short_en").alias("old_descr_short_en"),
+        F.col("status").alias("old_status"),
+    )
+    j = old.join(new, old["code"] == new["_code"])
+    differs = (
+        ~F.col("old_descr_short_nl").eqNullSafe(F.col("new_descr_short_nl"))
+        | ~F.col("old_descr_short_en").eqNullSafe(F.col("new_descr_short_en"))
+        | ~F.col("old_status").eqNullSafe(F.col("new_status"))
+    )
+    return j.where(differs).select(
+        "code",
+        "old_descr_short_nl",
+        "new_descr_short_nl",
+        "old_descr_short_en",
+        "new_descr_short_en",
+        "old_status",
+        "new_status",
+    )

@@ -232,3 +232,26 @@ def branch_code_divergence(stage_registry: DataFrame) -> DataFrame:
         F.col("code_primary").alias("top_code"),
         (F.col("n") / F.col("branches")).cast("double").alias("top_share"),
     )
+
+
+def registry_branch_moves(raw: DataFrame) -> DataFrame:
+    """Branch ids the registry reports under two or more companies, with the dates seen.
+
+    A branch normally belongs to one company; one id under several companies means a move or
+    a feed error, and splits the branch into several stage rows.
+    """
+    dated = registry_dated(raw).where(
+        F.col("branch_id").isNotNull()
+        & F.col("company_id").isNotNull()
+        & F.col("mutation_date").isNotNull()
+    )
+    return (
+        dated.groupBy("branch_id")
+        .agg(
+            F.countDistinct("company_id").alias("companies"),
+            F.count(F.lit(1)).alias("rows"),
+            F.min("mutation_date").alias("first_date"),
+            F.max("mutation_date").alias("last_date"),
+        )
+        .where(F.col("companies") >= 2)
+    )
