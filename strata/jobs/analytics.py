@@ -1,7 +1,9 @@
 """Runnable reports and checks, each reading a data folder and returning one DataFrame.
 
-Reports over the operational tables first run the refresh (writing all thirteen tables to a
-fresh folder under the session's work folder) and read its output; feed analytics read the
+Reports over the operational tables compute the tables they read as the refresh would:
+reports on the assignment table alone plan the assignment steps only (``next_assignments``),
+run reports that compare several tables run the whole refresh (writing all thirteen tables to
+a fresh folder under the session's work folder) and read its output. Feed analytics read the
 feeds directly.
 """
 
@@ -12,11 +14,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.jobs.core import DEFAULT_RUN_TS, run_refresh
+from strata.jobs.core import DEFAULT_RUN_TS, next_assignments, run_refresh
 from strata.plans import annotations as ann
 from strata.plans import approx, learning
 from strata.plans import predictions as pred
-from strata.plans import quality, registry, reports, stage
+from strata.plans import ods, quality, registry, reports, stage
 from strata.sources import catalog
 from strata.sources.io import new_run_dir, write_and_read
 
@@ -28,8 +30,8 @@ def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return catalog.read_feed(spark, data_dir, name)
 
 
-def _assignments(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    return run_refresh(spark, data_dir, label=label)["assignments"]
+def _assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return next_assignments(spark, data_dir, DEFAULT_RUN_TS)
 
 
 # ---------------------------------------------------------------- operational reports
@@ -37,57 +39,57 @@ def _assignments(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
 
 def company_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per company with its primary code from each source."""
-    return reports.company_code_profile(_assignments(spark, data_dir, "profile"))
+    return reports.company_code_profile(_assignments(spark, data_dir))
 
 
 def source_agreement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often registry, classifier and annotators agree on a company's primary code."""
-    profile = reports.company_code_profile(_assignments(spark, data_dir, "agreement"))
+    profile = reports.company_code_profile(_assignments(spark, data_dir))
     return reports.source_agreement_summary(profile)
 
 
 def conflicting_primary_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies whose registry and annotators disagree, with the classifier's hint."""
-    profile = reports.company_code_profile(_assignments(spark, data_dir, "conflicts"))
+    profile = reports.company_code_profile(_assignments(spark, data_dir))
     return reports.conflicting_primary_codes(profile)
 
 
 def registry_to_manual_code_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per registry primary code, the annotators' most common primary code."""
-    profile = reports.company_code_profile(_assignments(spark, data_dir, "code-map"))
+    profile = reports.company_code_profile(_assignments(spark, data_dir))
     return reports.registry_to_manual_code_map(profile)
 
 
 def sample_companies_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible one-percent sample of profiled companies (seed 17)."""
-    profile = reports.company_code_profile(_assignments(spark, data_dir, "sample"))
+    profile = reports.company_code_profile(_assignments(spark, data_dir))
     return reports.sample_companies(profile, fraction=0.01, seed=17)
 
 
 def companies_per_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes ranked by how many companies hold them actively, per source."""
-    return reports.companies_per_code(_assignments(spark, data_dir, "per-code"))
+    return reports.companies_per_code(_assignments(spark, data_dir))
 
 
 def division_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies per two-digit division and source, with totals."""
-    return reports.division_rollup(_assignments(spark, data_dir, "divisions"))
+    return reports.division_rollup(_assignments(spark, data_dir))
 
 
 def code_cooccurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of codes held together by at least two companies."""
-    return reports.code_cooccurrence_pairs(_assignments(spark, data_dir, "pairs"))
+    return reports.code_cooccurrence_pairs(_assignments(spark, data_dir))
 
 
 def assignment_level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active and inactive assignments per source and level."""
-    return reports.assignment_level_distribution(_assignments(spark, data_dir, "levels"))
+    return reports.assignment_level_distribution(_assignments(spark, data_dir))
 
 
 def assignment_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one refresh changed in the assignment table, per key."""
     before = catalog.read_previous(spark, data_dir)["assignments"]
-    return reports.assignment_change_log(before, _assignments(spark, data_dir, "change-log"))
+    return reports.assignment_change_log(before, _assignments(spark, data_dir))
 
 
 def soft_delete_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,14 +102,22 @@ def soft_delete_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_assigned_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active assigned codes missing from the staged code definitions."""
-    run = run_refresh(spark, data_dir, label="orphans")
-    return reports.orphan_assigned_codes(run["assignments"], run["stage_definitions"])
+    definitions = stage.stage_definitions(
+        _feed(spark, data_dir, "code_definitions"),
+        catalog.read_previous(spark, data_dir)["stage_definitions"],
+        DEFAULT_RUN_TS,
+    )
+    return reports.orphan_assigned_codes(_assignments(spark, data_dir), definitions)
 
 
 def code_description_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active assignment with a readable description, English first."""
-    run = run_refresh(spark, data_dir, label="descriptions")
-    return reports.code_description_lookup(run["assignments"], run["descriptions"])
+    previous = catalog.read_previous(spark, data_dir)
+    definitions = stage.stage_definitions(
+        _feed(spark, data_dir, "code_definitions"), previous["stage_definitions"], DEFAULT_RUN_TS
+    )
+    descriptions = ods.ods_descriptions(definitions, previous["descriptions"], DEFAULT_RUN_TS)
+    return reports.code_description_lookup(_assignments(spark, data_dir), descriptions)
 
 
 def descriptions_missing_language(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,6 +146,27 @@ def run_refresh(
     return rf.refresh(spark, feeds, previous, run_ts, new_run_dir(spark, label), scoped=scoped)
 
 
+def next_assignments(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The assignment table the refresh produces, computed without landing the other layers.
+
+    Assignments depend only on the three company stage tables and the previous assignments.
+    Reports that read nothing else skip the raw copies, the definitions, descriptions,
+    organizations and branches, and Spark plans the stage and merge steps as one job: each
+    stage table has a single reader here, so nothing is computed twice, and the shuffle
+    files of each step are what a lost executor recomputes from.
+    """
+    feeds = catalog.read_feeds(spark, data_dir)
+    previous = catalog.read_previous(spark, data_dir)
+    staged = rf.build_stage(feeds, previous, run_ts)
+    return ods.assign_all(
+        staged["stage_registry"],
+        staged["stage_predictions"],
+        staged["stage_annotations"],
+        previous["assignments"],
+        run_ts,
+    )
+
+
 def refresh_company_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main refresh; returns the next assignment table, all three sources active."""
     return run_refresh(spark, data_dir)["assignments"]
