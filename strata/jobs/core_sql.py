@@ -26,7 +26,7 @@ stage_definitions_next AS (
   SELECT p.code, p.descr_short_nl, p.descr_short_en, p.status, p.modify_date
   FROM prior_definition_state p WHERE p.code NOT IN (SELECT code FROM def_clean))"""
 
-_REGISTRY = """
+_REGISTRY_LATEST = """
 reg_dated AS (
   SELECT *, make_date(mutation_year, 1, 1) + (mutation_week - 1) * 7 AS mutation_date
   FROM registry_mutations
@@ -39,7 +39,9 @@ reg_latest AS (
           ORDER BY mutation_date DESC, main_code ASC NULLS LAST,
                    side_code_1 ASC NULLS LAST, side_code_2 ASC NULLS LAST) AS rn
         FROM reg_dated)
-  WHERE rn = 1),
+  WHERE rn = 1)"""
+
+_REGISTRY = _REGISTRY_LATEST + """,
 stage_registry_next AS (
   SELECT * FROM reg_latest
   UNION ALL
@@ -254,3 +256,20 @@ EXPORT_ACTIVE_ASSIGNMENTS_SQL = (
     + "\nSELECT code, company_id, level, create_date, modify_date, source"
     + " FROM assignments_next WHERE active"
 )
+
+# A first load: every previous table is empty, so the stage registry is the feed's latest rows
+# and each assignment merge only inserts -- every row active, modified at the run time.
+INITIAL_LOAD_COMPANY_CODES_SQL = (
+    _with(
+        _REGISTRY_LATEST,
+        "stage_registry_next AS (SELECT * FROM reg_latest)",
+        _PREDICTIONS,
+        _ANNOTATIONS,
+        _ASSIGN_SOURCES,
+    )
+    + f"""
+SELECT code, company_id, branch_id, source, level, TRUE AS active, create_date,
+       {RUN_TS} AS modify_date
+FROM (SELECT * FROM reg_assign UNION ALL SELECT * FROM pred_assign
+      UNION ALL SELECT * FROM man_assign)"""
+)
