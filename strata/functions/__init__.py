@@ -13,7 +13,8 @@ from strata.functions.columns import (
     midnight_utc,
     split_slots,
     split_tokens,
-    trim_spaces,
+    text_length,
+    trim_text,
     utc_date,
     year_week_to_date,
 )
@@ -31,7 +32,8 @@ __all__ = [
     "midnight_utc",
     "split_slots",
     "split_tokens",
-    "trim_spaces",
+    "text_length",
+    "trim_text",
     "utc_date",
     "year_week_to_date",
 ]

@@ -37,7 +37,7 @@ def as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def trim_spaces(c: str | Column) -> Column:
+def trim_text(c: str | Column) -> Column:
     """Strip leading and trailing U+0020 spaces only; tabs and other white space stay.
 
     A text of spaces only becomes the empty string, not NULL.
@@ -45,6 +45,11 @@ def trim_spaces(c: str | Column) -> Column:
     return F.trim(as_col(c))
 
 
+def text_length(c: str | Column) -> Column:
+    """Number of characters (not bytes); NULL for NULL. Spaces and tabs count."""
+    return F.length(as_col(c))
+
+
 def split_tokens(c: str | Column, sep: str = ";") -> Column:
     """Split text at every ``sep``, keeping empty pieces (``'a;'`` gives ``['a', '']``)."""
     return F.split(as_col(c), re.escape(sep), -1)

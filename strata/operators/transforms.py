@@ -15,7 +15,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import as_col
+from strata.functions.columns import as_col, text_length
 
 
 # ---------------------------------------------------------------- filters
@@ -38,7 +38,7 @@ def filter_threshold(df: DataFrame, score: str, minimum: Decimal | float | str)
 
 def filter_nonempty(df: DataFrame, col: str | Column) -> DataFrame:
     """Keep rows whose text has one or more characters; a lone space passes, NULL fails."""
-    return df.where(F.length(as_col(col)) >= 1)
+    return df.where(text_length(col) >= 1)
 
 
 def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:

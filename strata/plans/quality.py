@@ -19,7 +19,7 @@ from strata.functions.columns import (
     is_code,
     is_company_id,
     split_tokens,
-    trim_spaces,
+    trim_text,
 )
 from strata.operators.merge import merge_outcome
 from strata.operators.transforms import filter_valid
@@ -220,7 +220,7 @@ def definitions_dropped_codes(raw: DataFrame) -> DataFrame:
     per_valid = valid.groupBy("code").agg(
         F.count(F.lit(1)).alias("valid_rows"),
         F.countDistinct(
-            F.struct(trim_spaces("descr_short_nl"), trim_spaces("descr_short_en"))
+            F.struct(trim_text("descr_short_nl"), trim_text("descr_short_en"))
         ).alias("distinct_texts"),
     ).where(F.col("valid_rows") >= 2)
     per_all = raw.where(F.col("code").isNotNull()).groupBy("code").agg(

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from strata.functions.columns import (
     epoch_millis_to_date,
     split_slots,
-    trim_spaces,
+    text_length,
+    trim_text,
     year_week_to_date,
 )
 from strata.operators.merge import merge_sync, merge_upsert
@@ -40,8 +41,8 @@ def clean_definitions(raw: DataFrame, run_date: date | datetime) -> DataFrame:
     """
     valid = filter_valid(raw, "code", "status").select(
         "code",
-        trim_spaces("descr_short_nl").alias("descr_short_nl"),
-        trim_spaces("descr_short_en").alias("descr_short_en"),
+        trim_text("descr_short_nl").alias("descr_short_nl"),
+        trim_text("descr_short_en").alias("descr_short_en"),
         "status",
     )
     return keep_unique_keys(valid, ["code"]).select(
@@ -153,7 +154,7 @@ def latest_annotations(raw: DataFrame) -> DataFrame:
         secondary.alias("code_secondary"),
         tertiary.alias("code_tertiary"),
     ).where(F.col("day").isNotNull())
-    empty = F.coalesce(F.length("code_primary") < 1, F.lit(True))
+    empty = F.coalesce(text_length("code_primary") < 1, F.lit(True))
     best = keep_first(
         rows,
         ["company_id"],
@@ -164,7 +165,7 @@ def latest_annotations(raw: DataFrame) -> DataFrame:
             F.col("code_list").asc_nulls_last(),
         ],
     )
-    return best.where(F.length("code_primary") >= 1).select(
+    return best.where(text_length("code_primary") >= 1).select(
         "company_id",
         F.col("day").alias("last_modified_date"),
         "code_primary",

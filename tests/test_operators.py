@@ -71,7 +71,7 @@ def test_dates_do_not_depend_on_session_zone(spark):
 
 def test_trim_spaces_keeps_tabs(spark):
     df = spark.createDataFrame([("  a b  ",), ("\ta\t",), ("   ",), (None,)], "v string")
-    assert [r[0] for r in df.select(C.trim_spaces("v")).collect()] == ["a b", "\ta\t", "", None]
+    assert [r[0] for r in df.select(C.trim_text("v")).collect()] == ["a b", "\ta\t", "", None]
 
 
 def test_code_pattern(spark):
