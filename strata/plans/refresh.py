@@ -1,10 +1,11 @@
 """The refresh: four feeds and the previous tables through raw, stage and operational layers.
 
-One run time is used by every step. Layers are written in order -- raw, then all four stage
-tables, then the five operational tables; the tables of one layer are independent and are
-written as concurrent Spark jobs. Each layer is read back from its files before the next one
-starts, which cuts lineage (a lost executor only repeats the current layer) and
-lets the three readers of the stage registry table share one copy.
+One run time is used by every step. The raw tables are the feeds cast to their declared
+schemas, so the stage tables are computed from those same typed feeds and written in the same
+round of concurrent Spark jobs as the raw copies; the five operational tables follow once the
+stage layer is on disk. Each round is read back from its files before the next one starts,
+which cuts lineage (a lost executor only repeats the current round) and lets the three
+readers of the stage registry table share one copy.
 
 A run reads the previous tables where they are and writes every table to a new output folder,
 so a failed run leaves the previous tables intact. Rerunning into the same folder replaces
@@ -48,13 +49,15 @@ def read_run(spark: SparkSession, out_dir: str, names=None) -> RunOutput:
     return RunOutput(out_dir, {n: spark.read.parquet(table_location(out_dir, n)) for n in names})
 
 
+def raw_frames(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four raw tables: the feeds as delivered (every row, repeats included), typed."""
+    return {name: cast_to_schema(feeds[name], schema) for name, schema in S.RAW_TABLES.items()}
+
+
 def land_raw(feeds: Mapping[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
-    """Replace the four raw tables with the feeds as delivered (every row, repeats included)."""
+    """Replace the four raw tables with the feeds as delivered."""
     return write_tables(
-        {
-            name: (cast_to_schema(feeds[name], schema), table_location(out_dir, name))
-            for name, schema in S.RAW_TABLES.items()
-        }
+        {name: (df, table_location(out_dir, name)) for name, df in raw_frames(feeds).items()}
     )
 
 
@@ -139,17 +142,15 @@ def refresh(
     deployments; running again into the same ``out_dir`` completes it.
     """
     written: dict[str, DataFrame] = {}
-    raw = land_raw(feeds, out_dir)
-    written.update(raw)
+    raw = raw_frames(feeds)
     if stop_after == "raw":
+        written.update(land_raw(feeds, out_dir))
         return RunOutput(out_dir, written)
-    staged = write_tables(
-        {
-            name: (df, table_location(out_dir, name))
-            for name, df in build_stage(raw, previous, run_ts).items()
-        }
-    )
-    written.update(staged)
+    layer = {name: (df, table_location(out_dir, name)) for name, df in raw.items()}
+    stage_frames = build_stage(raw, previous, run_ts)
+    layer.update({name: (df, table_location(out_dir, name)) for name, df in stage_frames.items()})
+    written.update(write_tables(layer))
+    staged = {name: written[name] for name in stage_frames}
     if stop_after == "stage":
         return RunOutput(out_dir, written)
     ods_tables = build_ods(spark, staged, previous, run_ts, scoped)
