@@ -8,8 +8,9 @@ returns its final table.
 
 Per-key state lives in Spark's state store: a streaming aggregation keeps each key's best row
 (a ``min`` over an ordering struct), and each micro-batch hands the keys it changed to a
-``foreachBatch`` upsert. Because "best row" is a min, the result does not depend on the order
-rows arrive in or on how they are split into micro-batches.
+``foreachBatch`` step that appends them to a keyed change log (``ChangeLogTable``). A batch
+therefore writes only what it changed, never the whole table. Because "best row" is a min, the
+result does not depend on the order rows arrive in or on how they are split into micro-batches.
 """
 
 from __future__ import annotations
@@ -21,11 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import epoch_millis_to_date, split_slots, year_week_to_date
-from strata.operators.merge import merge_upsert
 from strata.plans import ods, quality, registry
 from strata.sources import schemas as S
 from strata.sources.io import empty_table
-from strata.streaming.tables import VersionedTable
+from strata.streaming.tables import ChangeLogTable
 
 PREDICTION_THRESHOLD_TEXT = "0.800000"
 
@@ -95,25 +95,25 @@ def _stage_rows(best: DataFrame) -> DataFrame:
     )
 
 
-def _upsert_stage_annotations(table: VersionedTable, changed: DataFrame, batch_id: int) -> DataFrame:
+def _stage_annotations_table(spark: SparkSession, work_dir: str) -> ChangeLogTable:
+    return ChangeLogTable(
+        f"{work_dir}/stage_annotations", ["company_id"], lambda: empty_table(spark, S.STAGE_ANNOTATIONS)
+    )
+
+
+def _upsert_stage_annotations(table: ChangeLogTable, changed: DataFrame, batch_id: int) -> DataFrame:
     """Replace the changed companies' stage rows; a company whose preferred annotation has an
-    empty primary code loses its row."""
-    prev = table.read(changed.sparkSession, before=batch_id)
+    empty primary code loses its row. Returns the changed companies' new stage rows."""
     rows = _stage_rows(changed)
-    keep = prev.join(
-        rows.select(F.col("company_id").alias("_c")),
-        prev["company_id"].eqNullSafe(F.col("_c")),
-        "left_anti",
-    )
-    nxt = keep.unionByName(rows.where(F.length("code_primary") >= 1))
-    return table.commit(nxt, batch_id)
+    table.append_changes(rows, batch_id, deleted=~F.coalesce(F.length("code_primary") >= 1, F.lit(False)))
+    return rows.where(F.length("code_primary") >= 1)
 
 
 def stream_annotations_to_stage(
     spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep the stage annotations current as JSON Lines files arrive."""
-    table = VersionedTable(f"{work_dir}/stage_annotations", lambda: empty_table(spark, S.STAGE_ANNOTATIONS))
+    table = _stage_annotations_table(spark, work_dir)
     stream = read_stream(spark, source, S.RAW_ANNOTATIONS, "jsonl", max_files_per_trigger)
     writer = (
         annotation_best(stream)
@@ -135,35 +135,27 @@ def stream_manual_assignments(
     """Keep manual assignments current: after each micro-batch update the stage annotations,
     then merge manual assignments into the assignment table at the micro-batch's run time.
 
-    The first merge covers every manual row. Later ones merge only the companies the
-    micro-batch changed: their manual rows are the merge target and every other row passes
-    through untouched, so each batch shuffles only what it changed.
+    The first merge covers every manual row and writes the assignment table whole. Later ones
+    merge only the companies the micro-batch changed: their manual rows, read from the change
+    log, are the merge target, and only the merged rows are appended, so each batch reads,
+    shuffles and writes only what it changed.
     """
-    stage_t = VersionedTable(f"{work_dir}/stage_annotations", lambda: empty_table(spark, S.STAGE_ANNOTATIONS))
-    assign_t = VersionedTable(f"{work_dir}/assignments", lambda: assignments)
+    stage_t = _stage_annotations_table(spark, work_dir)
+    assign_t = ChangeLogTable(f"{work_dir}/assignments", ["code", "company_id", "source"], lambda: assignments)
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         run_ts = clock()
-        staged = _upsert_stage_annotations(stage_t, changed, batch_id)
-        touched = changed.select(F.col("company_id").alias("_c")).distinct()
-        first_merge = not [v for v in assign_t.versions(spark) if v < batch_id]
-        prev = assign_t.read(spark, before=batch_id)
-        if first_merge:
+        new_rows = _upsert_stage_annotations(stage_t, changed, batch_id)
+        if not assign_t.has_versions_before(spark, batch_id):
             # The first merge takes the whole stage table as the manual source, so manual
             # rows of companies the feed no longer carries are deactivated once.
-            assign_t.commit(ods.assign_manual(staged, prev, run_ts), batch_id)
+            staged = stage_t.read(spark, before=batch_id + 1)
+            prev = assign_t.read(spark, before=batch_id)
+            assign_t.write_snapshot(ods.assign_manual(staged, prev, run_ts), batch_id)
             return
-        is_touched_manual = (F.col("source") == "manual") & F.col("_c_hit").isNotNull()
-        flagged = prev.join(
-            touched.withColumn("_c_hit", F.lit(True)),
-            prev["company_id"].eqNullSafe(F.col("_c")),
-            "left",
-        ).drop("_c")
-        target = flagged.where(is_touched_manual).drop("_c_hit")
-        untouched = flagged.where(~F.coalesce(is_touched_manual, F.lit(False))).drop("_c_hit")
-        source_rows = staged.join(touched, staged["company_id"].eqNullSafe(F.col("_c")), "left_semi")
-        merged = ods.assign_manual(source_rows, target, run_ts)
-        assign_t.commit(merged.unionByName(untouched), batch_id)
+        touched = changed.select("company_id")
+        target = assign_t.read(spark, before=batch_id, only=touched).where(F.col("source") == "manual")
+        assign_t.append_changes(ods.assign_manual(new_rows, target, run_ts), batch_id)
 
     stream = read_stream(spark, source, S.RAW_ANNOTATIONS, "jsonl", max_files_per_trigger)
     writer = annotation_best(stream).writeStream.outputMode("update").foreachBatch(
@@ -207,7 +199,7 @@ def stream_registry_upsert(
     never replaces newer state; each micro-batch upserts the branches whose best row changed,
     starting from the previous stage table.
     """
-    table = VersionedTable(f"{work_dir}/stage_registry", lambda: stage_registry)
+    table = ChangeLogTable(f"{work_dir}/stage_registry", ["company_id", "branch_id"], lambda: stage_registry)
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         rows = changed.select(
@@ -218,8 +210,7 @@ def stream_registry_upsert(
             F.col("best.side_code_2").alias("code_tertiary"),
             F.col("best.mutation_date").alias("modify_date"),
         )
-        prev = table.read(spark, before=batch_id)
-        table.commit(merge_upsert(prev, rows, ["company_id", "branch_id"]), batch_id)
+        table.append_changes(rows, batch_id)
 
     stream = read_stream(spark, source, S.RAW_REGISTRY, "parquet", max_files_per_trigger)
     writer = registry_best(stream).writeStream.outputMode("update").foreachBatch(
@@ -234,11 +225,10 @@ def stream_company_first_seen(
 ) -> DataFrame:
     """Per company: first delivery, earliest mutation date and rows seen, across restarts."""
     schema = "company_id string, first_delivery timestamp, first_mutation date, deliveries bigint"
-    table = VersionedTable(f"{work_dir}/first_seen", lambda: spark.createDataFrame([], schema))
+    table = ChangeLogTable(f"{work_dir}/first_seen", ["company_id"], lambda: spark.createDataFrame([], schema))
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        prev = table.read(spark, before=batch_id)
-        table.commit(merge_upsert(prev, changed, ["company_id"]), batch_id)
+        table.append_changes(changed, batch_id)
 
     stream = read_stream(spark, source, S.RAW_REGISTRY, "parquet", max_files_per_trigger)
     agg = (
@@ -261,15 +251,18 @@ def stream_delivery_week_counts(
     """Rows and distinct branches per seven-day delivery window, updated as rows arrive.
 
     No watermark: late rows still count. The state store keeps counts per (window, branch);
-    each micro-batch upserts the changed pairs into a table from which the window totals are
-    read, so the distinct branch count stays exact.
+    each micro-batch appends the changed pairs to a change log from which the window totals
+    are read, so the distinct branch count stays exact.
     """
     schema = "window_start timestamp, window_end timestamp, branch_id string, rows bigint"
-    pairs = VersionedTable(f"{work_dir}/window_branches", lambda: spark.createDataFrame([], schema))
+    pairs = ChangeLogTable(
+        f"{work_dir}/window_branches",
+        ["window_start", "branch_id"],
+        lambda: spark.createDataFrame([], schema),
+    )
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        prev = pairs.read(spark, before=batch_id)
-        pairs.commit(merge_upsert(prev, changed, ["window_start", "branch_id"]), batch_id)
+        pairs.append_changes(changed, batch_id)
 
     stream = read_stream(spark, source, S.RAW_REGISTRY, "parquet", max_files_per_trigger)
     agg = (
