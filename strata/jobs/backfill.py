@@ -19,3 +19,11 @@ def weekly_active_assignment_snapshots(spark: SparkSession, data_dir: str) -> Da
     return replay.backfill_assignment_snapshots(
         catalog.read_feed(spark, data_dir, "registry_mutations")
     )
+
+
+def registry_assignment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity intervals of every registry assignment (code, company and level) over a
+    date-by-date replay of the registry feed from empty tables."""
+    return replay.registry_assignment_history(
+        catalog.read_feed(spark, data_dir, "registry_mutations")
+    )

@@ -85,15 +85,16 @@ def _branch_states(raw_registry: DataFrame) -> DataFrame:
     ).select("company_id", "branch_id", "mutation_date", "main_code", "side_code_1", "side_code_2")
 
 
-def backfill_assignment_snapshots(raw_registry: DataFrame) -> DataFrame:
-    """Registry assignment counts after each run of a date-by-date replay from empty tables.
+def _assignment_status_changes(raw_registry: DataFrame) -> DataFrame:
+    """Per (company, code), the event dates of a date-by-date replay where the registry
+    assignment's status changes: ``d``, the best slot after the run (``_best``, NULL when the
+    assignment is inactive), the best slot before it (``_prev``) and ``_first`` for the date
+    the key first appears.
 
     Each branch state holds from its date until the branch's next state. Its code slots become
     +1/-1 events per (company, code, slot); running sums per (company, code) give, at every
-    event date, how many branches hold the code in each slot, hence the key's status. Only
-    status changes are kept and summed per date, then accumulated over the run dates. Windows
-    are per (company, code) over its event dates (bounded by the feed's time span) and, at the
-    end, over the run dates themselves.
+    event date, how many branches hold the code in each slot, hence the key's status. Windows
+    are per (company, code) over its event dates, bounded by the feed's time span.
     """
     states = _branch_states(raw_registry)
     w_branch = Window.partitionBy("company_id", "branch_id").orderBy("mutation_date")
@@ -143,9 +144,21 @@ def backfill_assignment_snapshots(raw_registry: DataFrame) -> DataFrame:
         | (was_active != is_active)
         | (was_active & is_active & (F.col("_prev") != F.col("_best")))
     )
+    return status.where(changed)
+
+
+def backfill_assignment_snapshots(raw_registry: DataFrame) -> DataFrame:
+    """Registry assignment counts after each run of a date-by-date replay from empty tables.
+
+    Status changes per (company, code) are summed per date, then accumulated over the run
+    dates with a window over the dates themselves (one row per date, bounded by the feed's
+    time span).
+    """
+    was_active = F.col("_prev").isNotNull()
+    is_active = F.col("_best").isNotNull()
     delta_active = is_active.cast("int") - F.when(F.col("_first"), 0).otherwise(was_active.cast("int"))
     per_run = (
-        status.where(changed)
+        _assignment_status_changes(raw_registry)
         .groupBy("d")
         .agg(
             F.count(F.lit(1)).alias("_changed"),
@@ -173,3 +186,27 @@ def backfill_assignment_snapshots(raw_registry: DataFrame) -> DataFrame:
         (F.col("_seen") - F.col("active")).alias("inactive"),
         F.col("_changed").cast("long").alias("changed"),
     )
+
+
+def registry_assignment_history(raw_registry: DataFrame) -> DataFrame:
+    """Type-2 history of registry assignments over a date-by-date replay from empty tables.
+
+    One row per (code, company) and interval in which the assignment was active at one level:
+    ``valid_from`` is the mutation date of the run that made it so, ``valid_to`` the mutation
+    date of the run that changed its level or deactivated it (NULL while it holds). The
+    operational table keeps only the latest state; this keeps every earlier one.
+    """
+    changes = _assignment_status_changes(raw_registry)
+    w_key = Window.partitionBy("company_id", "code").orderBy("d")
+    level = F.element_at(F.array(*[F.lit(v) for v in ods.SLOT_LEVELS.values()]), F.col("_best"))
+    return (
+        changes.withColumn("valid_to", F.lead("d").over(w_key))
+        .where(F.col("_best").isNotNull())
+        .select(
+            "code",
+            "company_id",
+            level.alias("level"),
+            F.col("d").alias("valid_from"),
+            "valid_to",
+        )
+    )

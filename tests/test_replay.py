@@ -43,6 +43,7 @@ def _literal_replay(spark, raw):
     orgs = spark.createDataFrame([], S.ORGANIZATIONS)
     assign = spark.createDataFrame([], S.ASSIGNMENTS)
     snapshots = []
+    states = []
     previous = {}
     for d in dates:
         run_ts = datetime(d.year, d.month, d.day, tzinfo=timezone.utc) + timedelta(days=7)
@@ -54,18 +55,40 @@ def _literal_replay(spark, raw):
         changed = sum(1 for k, v in now.items() if previous.get(k) != v)
         active = sum(1 for v in now.values() if v[0])
         snapshots.append((d, active, len(now) - active, changed))
+        states.append((d, now))
         previous = now
-    return orgs, snapshots
+    return orgs, snapshots, states
 
 
 def test_backfills_match_literal_replay(spark):
     raw = _mutations(spark)
-    orgs, snapshots = _literal_replay(spark, raw)
+    orgs, snapshots, _ = _literal_replay(spark, raw)
     assert _rows(replay.backfill_organizations(raw)) == _rows(orgs)
     got = [tuple(r) for r in replay.backfill_assignment_snapshots(raw).orderBy("run_date").collect()]
     assert got == snapshots
 
 
+def _intervals(states):
+    """Active intervals per (code, company) and level from the states after each run."""
+    out, open_ = [], {}
+    for d, now in states:
+        for key in set(open_) | {k for k, v in now.items() if v[0]}:
+            active, level = now.get(key, (False, None))
+            if key in open_ and (not active or open_[key][0] != level):
+                out.append((*key, open_[key][0], open_[key][1], d))
+                del open_[key]
+            if active and key not in open_:
+                open_[key] = (level, d)
+    out += [(*key, level, start, None) for key, (level, start) in open_.items()]
+    return normalize(out)
+
+
+def test_assignment_history_matches_literal_replay(spark):
+    raw = _mutations(spark)
+    _, _, states = _literal_replay(spark, raw)
+    assert _rows(replay.registry_assignment_history(raw)) == _intervals(states)
+
+
 def test_backfill_laws(spark, odd_dir):
     raw = read_feed(spark, odd_dir, "registry_mutations")
     orgs = replay.backfill_organizations(raw).collect()
@@ -77,6 +100,10 @@ def test_backfill_laws(spark, odd_dir):
     dates = [r.run_date for r in snaps]
     assert dates == sorted(set(dates))
     assert all(r.active >= 0 and r.inactive >= 0 for r in snaps)
+    # the history's open intervals are the active assignments after the last run
+    history = replay.registry_assignment_history(raw)
+    assert history.where("valid_to IS NULL").count() == snaps[-1].active
+    assert history.where("valid_to <= valid_from").isEmpty()
 
 
 def test_batch_replay_of_one_batch_equals_one_run(spark, odd_dir, tmp_path):
