@@ -17,7 +17,7 @@ from strata.operators.merge import merge_insert_deactivate
 from strata.plans import ods, refresh as rf, stage
 from strata.sources import catalog
 from strata.sources import schemas as S
-from strata.sources.io import cast_to_schema, new_run_dir, write_and_read, write_tables
+from strata.sources.io import cast_to_schema, ensure_tables, new_run_dir, write_and_read, write_tables
 
 # The run time the maintained tables are stamped with unless a caller passes another.
 DEFAULT_RUN_TS = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -195,15 +195,17 @@ def assign_codes_unscoped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def initial_load_company_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First load: all thirteen tables start empty; returns the first assignment table."""
+    """First load: all thirteen tables are created empty, then the refresh fills them from the
+    feeds; returns the first assignment table."""
     run_dir = new_run_dir(spark, "initial-load")
-    empty = write_tables(
+    created = ensure_tables(
+        spark,
         {
-            name: (spark.createDataFrame([], schema), rf.table_location(f"{run_dir}/empty", name))
+            name: (rf.table_location(f"{run_dir}/empty", name), schema)
             for name, schema in S.ALL_TABLES.items()
-            if name not in S.RAW_TABLES
-        }
+        },
     )
+    empty = {name: df for name, df in created.items() if name not in S.RAW_TABLES}
     feeds = catalog.read_feeds(spark, data_dir)
     return rf.refresh(spark, feeds, empty, DEFAULT_RUN_TS, f"{run_dir}/first")["assignments"]
 

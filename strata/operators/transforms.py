@@ -92,20 +92,19 @@ def unpivot_columns(
 ) -> DataFrame:
     """Wide to long: one row per listed column, labelled; NULL values are kept.
 
-    ``labels`` maps each source column to its label value. Planned as one ``Expand`` with no
-    arrays and no shuffle.
+    ``labels`` maps each source column to its label value. One generator over a literal array
+    of structs, planned inside the scan's code-generated stage, with no shuffle.
     """
-    rows = [
-        F.struct(F.lit(label).alias(label_col), F.col(c).alias(value_col))
-        for c, label in labels.items()
-    ]
-    return df.select(*ids, F.inline(F.array(*rows)))
+    pairs = labelled_pairs({label: c for c, label in labels.items()}, label_col, value_col)
+    return df.select(*ids, F.inline(pairs))
 
 
-def labelled_pairs(pairs: Mapping[str, str | Column]) -> Column:
-    """An array of ``(label, value)`` structs, for exploding several columns at once."""
+def labelled_pairs(
+    pairs: Mapping[object, str | Column], label: str = "label", value: str = "value"
+) -> Column:
+    """An array of ``(label, value)`` structs, one per entry, for turning columns into rows."""
     return F.array(
-        *[F.struct(F.lit(k).alias("label"), as_col(v).alias("value")) for k, v in pairs.items()]
+        *[F.struct(F.lit(k).alias(label), as_col(v).alias(value)) for k, v in pairs.items()]
     )
 
 

@@ -16,8 +16,11 @@ from strata.functions.columns import midnight_utc
 from strata.operators.merge import merge_insert_deactivate, merge_upsert_deactivate
 from strata.operators.transforms import (
     drop_null_rows,
+    group_max,
+    project_columns,
     rank_dense,
     run_ts_lit,
+    stamp_audit,
     unpivot_columns,
 )
 from strata.sources import schemas as S
@@ -47,16 +50,8 @@ def ods_organizations(stage_registry: DataFrame, target: DataFrame, run_ts: date
     A new company's ``create_date`` is midnight of its latest mutation date. Known companies
     keep their row unchanged, even when inactive (they are never reactivated).
     """
-    source = (
-        stage_registry.groupBy("company_id")
-        .agg(F.max("modify_date").alias("first_seen"))
-        .select(
-            "company_id",
-            F.lit(True).alias("active"),
-            midnight_utc("first_seen").alias("create_date"),
-            run_ts_lit(run_ts).alias("modify_date"),
-        )
-    )
+    latest = group_max(stage_registry, ["company_id"], "modify_date", "first_seen")
+    source = stamp_audit(latest, run_ts, create=midnight_utc("first_seen")).drop("first_seen")
     return merge_insert_deactivate(cast_to_schema(target, S.ORGANIZATIONS), source, ["company_id"], run_ts)
 
 
@@ -65,13 +60,11 @@ def ods_branches(stage_registry: DataFrame, target: DataFrame, run_ts: datetime)
 
     Keying on the pair means a known company's new branch is inserted.
     """
-    source = stage_registry.select(
-        "branch_id",
-        "company_id",
-        F.lit(True).alias("active"),
-        midnight_utc("modify_date").alias("create_date"),
-        run_ts_lit(run_ts).alias("modify_date"),
+    dated = project_columns(
+        stage_registry,
+        {"branch_id": "branch_id", "company_id": "company_id", "_date": "modify_date"},
     )
+    source = stamp_audit(dated, run_ts, create=midnight_utc("_date")).drop("_date")
     return merge_insert_deactivate(
         cast_to_schema(target, S.BRANCHES), source, ["company_id", "branch_id"], run_ts
     )
@@ -82,14 +75,15 @@ def description_rows(stage_definitions: DataFrame, run_ts: datetime) -> DataFram
     long = unpivot_columns(
         stage_definitions, ["code"], DESCRIPTION_LANGUAGES, "language_id", "description"
     )
-    return drop_null_rows(long).select(
-        "code",
-        F.col("language_id").cast("int").alias("language_id"),
-        "description",
-        F.lit(True).alias("active"),
-        run_ts_lit(run_ts).alias("create_date"),
-        run_ts_lit(run_ts).alias("modify_date"),
+    texts = project_columns(
+        drop_null_rows(long),
+        {
+            "code": "code",
+            "language_id": F.col("language_id").cast("int"),
+            "description": "description",
+        },
     )
+    return stamp_audit(texts, run_ts)
 
 
 def ods_descriptions(stage_definitions: DataFrame, target: DataFrame, run_ts: datetime) -> DataFrame:

@@ -22,7 +22,7 @@ from strata.functions.columns import (
     trim_text,
 )
 from strata.operators.merge import merge_outcome
-from strata.operators.transforms import filter_valid
+from strata.operators.transforms import dedup_by_key, filter_valid
 from strata.plans.stage import clean_definitions, latest_registry
 
 # Annotation times outside this window are implausible (epoch milliseconds, UTC).
@@ -121,14 +121,14 @@ def dedup_feed_by_key(predictions: DataFrame, annotations: DataFrame) -> DataFra
 
     ``dropDuplicates`` is planned as a partial aggregation, so a hot key is reduced map-side.
     """
-    p = predictions.dropDuplicates(["dossier_id", "predictor_id"]).select(
+    p = dedup_by_key(predictions, ["dossier_id", "predictor_id"]).select(
         F.lit("code_predictions").alias("feed"),
         F.col("dossier_id").alias("key_1"),
         F.col("predictor_id").cast("string").alias("key_2"),
         F.col("sector_code").alias("value_1"),
         F.col("probability").cast("string").alias("value_2"),
     )
-    a = annotations.dropDuplicates(["company_id", "last_modified_date"]).select(
+    a = dedup_by_key(annotations, ["company_id", "last_modified_date"]).select(
         F.lit("manual_annotations").alias("feed"),
         F.col("company_id").alias("key_1"),
         F.col("last_modified_date").cast("string").alias("key_2"),

@@ -21,6 +21,7 @@ from strata.functions.columns import (
 )
 from strata.operators.merge import merge_sync, merge_upsert
 from strata.operators.transforms import (
+    filter_nonempty,
     filter_threshold,
     filter_valid,
     keep_first,
@@ -165,7 +166,7 @@ def latest_annotations(raw: DataFrame) -> DataFrame:
             F.col("code_list").asc_nulls_last(),
         ],
     )
-    return best.where(text_length("code_primary") >= 1).select(
+    return filter_nonempty(best, "code_primary").select(
         "company_id",
         F.col("day").alias("last_modified_date"),
         "code_primary",

@@ -4,6 +4,7 @@ from strata.sources.io import (
     cast_to_schema,
     empty_table,
     ensure_table,
+    ensure_tables,
     inline_rows,
     new_run_dir,
     overwrite_table,
@@ -20,6 +21,7 @@ __all__ = [
     "cast_to_schema",
     "empty_table",
     "ensure_table",
+    "ensure_tables",
     "inline_rows",
     "new_run_dir",
     "overwrite_table",

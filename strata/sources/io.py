@@ -101,6 +101,20 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.parquet(path)
 
 
+def ensure_tables(
+    spark: SparkSession, tables: Mapping[str, tuple[str, T.StructType]], max_parallel: int = 8
+) -> dict[str, DataFrame]:
+    """:func:`ensure_table` for several ``name -> (path, schema)`` tables, as concurrent jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
+        futures = {
+            name: pool.submit(ensure_table, spark, path, schema)
+            for name, (path, schema) in tables.items()
+        }
+        return {name: f.result() for name, f in futures.items()}
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the contents of the Parquet folder at ``path`` with ``df``."""
     writer = df.write.mode("overwrite")

@@ -185,3 +185,16 @@ def test_failed_run_leaves_previous_tables_intact(spark, odd_dir):
     with pytest.raises(Exception):
         rf.refresh(spark, broken, previous, core.DEFAULT_RUN_TS, new_run_dir(spark, "test-broken"))
     assert spark_rows(catalog.read_previous(spark, odd_dir)["assignments"]) == before
+
+
+def test_ensure_table_creates_once_and_keeps_rows(spark, tmp_path):
+    from strata.sources.io import ensure_table, ensure_tables, overwrite_table
+
+    path = str(tmp_path / "t")
+    first = ensure_table(spark, path, S.LANGUAGES)
+    assert first.count() == 0 and first.schema == S.LANGUAGES
+    rows = spark.createDataFrame([(0, "Dutch", True, None, None)], S.LANGUAGES)
+    overwrite_table(rows, path)
+    assert ensure_table(spark, path, S.LANGUAGES).count() == 1
+    many = ensure_tables(spark, {"x": (path, S.LANGUAGES), "y": (str(tmp_path / "u"), S.BRANCHES)})
+    assert many["x"].count() == 1 and many["y"].count() == 0

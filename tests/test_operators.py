@@ -69,7 +69,7 @@ def test_dates_do_not_depend_on_session_zone(spark):
     assert got[1] == 1_709_251_200_000_000
 
 
-def test_trim_spaces_keeps_tabs(spark):
+def test_trim_text_keeps_tabs(spark):
     df = spark.createDataFrame([("  a b  ",), ("\ta\t",), ("   ",), (None,)], "v string")
     assert [r[0] for r in df.select(C.trim_text("v")).collect()] == ["a b", "\ta\t", "", None]
 
@@ -212,3 +212,64 @@ def test_registry_assignments_keep_best_level_and_drop_branch(spark):
     )
     got = sorted((r.code, r.level, r.branch_id) for r in ods.registry_assignments(staged, RUN).collect())
     assert got == [("10", "primary", None), ("20", "primary", None)]
+
+
+def test_text_length_counts_characters(spark):
+    df = spark.createDataFrame([("",), (" ",), ("\tä",), (None,)], "t string")
+    got = [r[0] for r in df.select(C.text_length("t")).collect()]
+    assert got == [0, 1, 2, None]
+
+
+def test_filter_nonempty_keeps_a_lone_space(spark):
+    df = spark.createDataFrame([("",), (" ",), ("01",), (None,)], "t string")
+    assert sorted(r[0] for r in T.filter_nonempty(df, "t").collect()) == [" ", "01"]
+
+
+def test_project_columns_derives_renames_and_selects(spark):
+    df = spark.createDataFrame([("a", 2, "x")], "k string, n int, drop_me string")
+    out = T.project_columns(df, {"key": "k", "twice": F.col("n") * 2})
+    assert out.columns == ["key", "twice"]
+    assert tuple(out.first()) == ("a", 4)
+
+
+def test_stamp_audit_adds_constants(spark):
+    df = spark.createDataFrame([("a", date(2020, 1, 6))], "k string, d date")
+    out = T.stamp_audit(df, RUN, source="registry", create=C.midnight_utc("d"))
+    row = out.first()
+    assert out.columns == ["k", "d", "active", "create_date", "modify_date", "source"]
+    assert row.active is True and row.source == "registry"
+    assert row.create_date.replace(tzinfo=None) == datetime(2020, 1, 6)
+    assert row.modify_date.replace(tzinfo=None) == datetime(2025, 1, 1)
+
+
+def test_labelled_pairs_keep_label_types_and_nulls(spark):
+    df = spark.createDataFrame([("c", "nl", None)], "code string, a string, b string")
+    out = df.select("code", F.inline(T.labelled_pairs({0: "a", 1: "b"}, "lang", "text")))
+    assert [tuple(r) for r in out.collect()] == [("c", 0, "nl"), ("c", 1, None)]
+    assert dict(out.dtypes)["lang"] == "int"
+
+
+def test_group_max_per_key(spark):
+    df = spark.createDataFrame(
+        [("a", date(2020, 1, 1)), ("a", date(2021, 1, 1)), (None, date(2019, 1, 1)), ("b", None)],
+        "k string, d date",
+    )
+    got = {r[0]: r[1] for r in T.group_max(df, ["k"], "d", "latest").collect()}
+    assert got == {"a": date(2021, 1, 1), None: date(2019, 1, 1), "b": None}
+
+
+def test_dedup_by_key_variants(spark):
+    df = spark.createDataFrame(
+        [("a", 1, "x"), ("a", 1, "x"), ("a", 2, "y"), (None, 1, "z"), (None, 1, "w")],
+        "k string, v int, t string",
+    )
+    assert T.dedup_by_key(df).count() == 4
+    by_key = T.dedup_by_key(df, ["k"])
+    assert sorted((r.k or "") for r in by_key.collect()) == ["", "a"]
+    first = T.dedup_by_key(df, ["k"], [F.col("v").desc(), F.col("t").asc()])
+    assert {(r.k, r.t) for r in first.collect()} == {("a", "y"), (None, "w")}
+
+
+def test_row_count(spark):
+    df = spark.createDataFrame([(1,), (1,), (None,)], "x int")
+    assert T.row_count(df).first()[0] == 3
