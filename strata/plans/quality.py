@@ -22,7 +22,7 @@ from strata.functions.columns import (
     trim_text,
 )
 from strata.operators.merge import merge_outcome
-from strata.operators.transforms import dedup_by_key, filter_valid
+from strata.operators.transforms import dedup_by_key, duplicate_keys, filter_valid, row_count
 from strata.plans.stage import clean_definitions, latest_registry
 
 # Annotation times outside this window are implausible (epoch milliseconds, UTC).
@@ -154,10 +154,7 @@ def merge_source_duplicate_keys(feeds: Mapping[str, DataFrame]) -> DataFrame:
         keys = MERGE_KEYS[name]
         key_text = F.concat_ws("|", *[F.coalesce(F.col(k), F.lit("")) for k in keys])
         parts.append(
-            df.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") >= 2)
-            .select(F.lit(name).alias("feed"), key_text.alias("key_text"), "rows")
+            duplicate_keys(df, keys).select(F.lit(name).alias("feed"), key_text.alias("key_text"), "rows")
         )
     return reduce(DataFrame.unionByName, parts)
 
@@ -165,9 +162,7 @@ def merge_source_duplicate_keys(feeds: Mapping[str, DataFrame]) -> DataFrame:
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per table and whether it is empty, counted by Spark (no driver-side loop of rows)."""
     parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
+        row_count(df).select(F.lit(name).alias("table_name"), "row_count")
         for name, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, parts).withColumn("is_empty", F.col("row_count") == 0)

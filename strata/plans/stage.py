@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import (
@@ -25,6 +25,7 @@ from strata.operators.transforms import (
     filter_threshold,
     filter_valid,
     keep_first,
+    keep_latest,
     keep_unique_keys,
     run_date_lit,
 )
@@ -114,10 +115,7 @@ def select_predictions(
     per_code = confident.groupBy("dossier_id", "predictor_id", "sector_code").agg(
         F.max("probability").alias("probability")
     )
-    newest = F.max("predictor_id").over(Window.partitionBy("dossier_id"))
-    picked = per_code.withColumn("_newest", newest).where(
-        F.col("predictor_id") == F.col("_newest")
-    )
+    picked = keep_latest(per_code, ["dossier_id"], "predictor_id")
     return picked.select(
         F.col("dossier_id").alias("company_id"),
         F.col("sector_code").alias("code"),
