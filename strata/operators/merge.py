@@ -139,6 +139,7 @@ def merge_upsert_deactivate(
     scope: Mapping[str, object] | None = None,
     active: str = "active",
     modified: str = "modify_date",
+    within: Column | None = None,
 ) -> DataFrame:
     """Upsert the source and soft-delete absent keys once.
 
@@ -148,6 +149,10 @@ def merge_upsert_deactivate(
     key space, such as one assignment source: rows outside it pass through without a shuffle
     and are never deactivated. Every source row must lie inside the scope. ``scope=None``
     deactivates any absent target row, whatever its source.
+
+    ``within`` (a predicate on target rows) is the in-join form of a scope: absent target rows
+    outside it keep their values, but they go through the same join. Use it when nearly every
+    row is in scope, so the target is read once rather than split into two scans.
     """
     if scope:
         bad = reduce(
@@ -160,15 +165,17 @@ def merge_upsert_deactivate(
     in_t = F.col(_IN_T).isNotNull()
     in_s = F.col(_IN_S).isNotNull()
     was_active = F.coalesce(F.col(active), F.lit(False))
+    kept = F.lit(False) if within is None else in_t & ~F.coalesce(within, F.lit(False))
     cols = []
     for c in target.columns:
         if c in preserve:
             v = F.when(in_t, F.col(c)).otherwise(F.col(_src(c)))
         elif c == active:
-            v = F.when(in_s, F.col(_src(c))).otherwise(F.lit(False))
+            v = F.when(in_s, F.col(_src(c))).when(kept, F.col(c)).otherwise(F.lit(False))
         elif c == modified:
             v = (
                 F.when(in_s, F.col(_src(c)))
+                .when(kept, F.col(c))
                 .when(was_active, _ts(run_ts))
                 .otherwise(F.col(c))
             )

@@ -187,9 +187,12 @@ def merge_assignments(
     if sources is None:
         return merge_upsert_deactivate(target, source, keys, run_ts)
     inside = F.coalesce(F.col("source").isin(list(sources)), F.lit(False))
-    merged = merge_upsert_deactivate(
-        target.where(inside), source.where(F.col("source").isin(list(sources))), keys, run_ts
-    )
+    in_scope = source.where(F.col("source").isin(list(sources)))
+    if set(sources) >= set(S.SOURCES):
+        # Every known source is in scope, so (nearly) every target row is: one scan and one
+        # join of the target, rows of any other source kept as they are.
+        return merge_upsert_deactivate(target, in_scope, keys, run_ts, within=inside)
+    merged = merge_upsert_deactivate(target.where(inside), in_scope, keys, run_ts)
     return merged.unionByName(target.where(~inside))
 
 

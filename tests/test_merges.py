@@ -105,6 +105,35 @@ def test_scope_leaves_other_sources_untouched(spark):
     assert by_source == {"registry": False, "manual": True}
 
 
+def test_in_join_scope_equals_split_scope(spark):
+    # made-up rows: a source outside the known three, a NULL source, and known sources
+    target = spark.createDataFrame(
+        [
+            ("10", "c", None, "registry", "primary", True, T0, T0),
+            ("11", "c", None, "manual", "primary", True, T0, T0),
+            ("12", "c", None, "legacy", "primary", True, T0, T0),
+            ("13", "c", None, None, "primary", True, T0, T0),
+            ("14", "c", None, "predicted", "1", False, T0, T0),
+        ],
+        S.ASSIGNMENTS,
+    )
+    source = spark.createDataFrame(
+        [("14", "c", None, "predicted", "2", True, R1, R1), ("15", "d", None, "manual", "primary", True, R1, R1)],
+        S.ASSIGNMENTS,
+    )
+    keys = ["code", "company_id", "source"]
+    joined = ods.merge_assignments(target, source, R1, list(S.SOURCES))
+    inside = F.coalesce(F.col("source").isin(list(S.SOURCES)), F.lit(False))
+    split = M.merge_upsert_deactivate(target.where(inside), source, keys, R1).unionByName(
+        target.where(~inside)
+    )
+    assert sorted(map(tuple, joined.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
+    by_code = {r.code: (r.active, r.modify_date) for r in joined.collect()}
+    t0 = T0.replace(tzinfo=None)
+    assert by_code["12"] == (True, t0) and by_code["13"] == (True, t0)
+    assert by_code["10"][0] is False and by_code["14"][0] is True
+
+
 def test_duplicate_keys_in_a_merge_source(spark):
     source = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "z")], KV)
     assert [tuple(r) for r in duplicate_keys(source, ["k"]).collect()] == [("a", 2)]
