@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -25,38 +23,51 @@ from strata.plans.stage import latest_annotations, latest_registry, select_predi
 CALIBRATION_SCHEMA = "predictor_id int, probability decimal(7,6), calibrated double, rows bigint"
 
 
-def isotonic_fit(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Weighted least-squares non-decreasing fit (pool adjacent violators), in input order.
+def _make_version_fitter():
+    """The per-version isotonic fit as self-contained functions.
 
-    ``values`` must already be ordered by the explanatory variable.
+    They are defined inside this factory so Spark ships them to the Python workers by value:
+    the workers need numpy and pandas, not this package.
     """
-    means: list[float] = []
-    wsum: list[float] = []
-    sizes: list[int] = []
-    for v, w in zip(values.astype(float), weights.astype(float)):
-        means.append(v)
-        wsum.append(w)
-        sizes.append(1)
-        while len(means) > 1 and means[-2] > means[-1]:
-            w_tot = wsum[-2] + wsum[-1]
-            m = (means[-2] * wsum[-2] + means[-1] * wsum[-1]) / w_tot
-            means[-2:] = [m]
-            wsum[-2:] = [w_tot]
-            sizes[-2:] = [sizes[-2] + sizes[-1]]
-    return np.repeat(np.array(means), np.array(sizes))
-
-
-def _fit_version(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("probability", kind="mergesort")
-    fitted = isotonic_fit((pdf["hits"] / pdf["rows"]).to_numpy(), pdf["rows"].to_numpy())
-    return pd.DataFrame(
-        {
-            "predictor_id": pdf["predictor_id"].to_numpy(),
-            "probability": pdf["probability"].to_numpy(),
-            "calibrated": np.clip(fitted, 0.0, 1.0),
-            "rows": pdf["rows"].to_numpy(),
-        }
-    )
+    import numpy as np
+    import pandas as pd
+
+    def isotonic_fit(values, weights):
+        """Weighted least-squares non-decreasing fit (pool adjacent violators), in input order.
+
+        ``values`` must already be ordered by the explanatory variable.
+        """
+        means: list[float] = []
+        wsum: list[float] = []
+        sizes: list[int] = []
+        for v, w in zip(values.astype(float), weights.astype(float)):
+            means.append(v)
+            wsum.append(w)
+            sizes.append(1)
+            while len(means) > 1 and means[-2] > means[-1]:
+                w_tot = wsum[-2] + wsum[-1]
+                m = (means[-2] * wsum[-2] + means[-1] * wsum[-1]) / w_tot
+                means[-2:] = [m]
+                wsum[-2:] = [w_tot]
+                sizes[-2:] = [sizes[-2] + sizes[-1]]
+        return np.repeat(np.array(means), np.array(sizes))
+
+    def fit_version(pdf):
+        pdf = pdf.sort_values("probability", kind="mergesort")
+        fitted = isotonic_fit((pdf["hits"] / pdf["rows"]).to_numpy(), pdf["rows"].to_numpy())
+        return pd.DataFrame(
+            {
+                "predictor_id": pdf["predictor_id"].to_numpy(),
+                "probability": pdf["probability"].to_numpy(),
+                "calibrated": np.clip(fitted, 0.0, 1.0),
+                "rows": pdf["rows"].to_numpy(),
+            }
+        )
+
+    return isotonic_fit, fit_version
+
+
+isotonic_fit, _fit_version = _make_version_fitter()
 
 
 def calibration_points(raw_predictions: DataFrame, raw_annotations: DataFrame) -> DataFrame:
