@@ -123,39 +123,84 @@ def division_rollup(assignments: DataFrame) -> DataFrame:
     return g.select(grain.alias("grain"), "source", "division", "companies", "assignments")
 
 
+def _pairs_within(members: DataFrame, group: Sequence[str], block: int) -> DataFrame:
+    """Every pair ``code_a < code_b`` of codes in the same group, split into hash blocks.
+
+    A group with k codes spreads them over ``s = ceil(k / block)`` buckets and the self-join
+    runs per (group, bucket of the first code, bucket of the second code), so no join group
+    ever holds more than about ``block`` codes per side, however large the group.
+    """
+    k = F.count(F.lit(1)).over(Window.partitionBy(*group))
+    sized = members.withColumn("_s", F.ceil(k / F.lit(block)).cast("int")).withColumn(
+        "_b", F.pmod(F.xxhash64("code"), F.col("_s")).cast("int")
+    )
+    every = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
+    left = sized.select(*group, F.col("code").alias("code_a"), F.col("_b").alias("_i"), every.alias("_j"))
+    right = sized.select(*group, F.col("code").alias("code_b"), F.col("_b").alias("_j"), every.alias("_i"))
+    return (
+        left.join(right, [*group, "_i", "_j"])
+        .where(F.col("code_a") < F.col("code_b"))
+        .select(*group, "code_a", "code_b")
+    )
+
+
 def code_cooccurrence_pairs(
     assignments: DataFrame, min_companies: int = 2, block: int = 512
 ) -> DataFrame:
-    """Companies holding each pair of distinct codes at once, across all sources.
-
-    Pairs are formed by a self-join on the company, split into blocks so no task ever expands
-    a whole large code set: a company with k codes spreads its codes over ``s = ceil(k /
-    block)`` hash buckets and the join runs per (company, bucket of the first code, bucket of
-    the second code). Each join group then emits at most ``block**2`` pairs however many codes
-    the company holds (the placeholder id holds very many), and the pair counts are combined
-    by a partial aggregation.
+    """Companies holding each pair of distinct codes at once, across all sources, for pairs
+    held by at least ``min_companies`` (two or more) companies.
+
+    A company holding more than ``block`` codes (the placeholder id holds thousands) is never
+    expanded into all of its pairs: a pair it holds reaches the output only when another
+    company holds the pair too. Pairs are counted in three parts:
+
+    * companies with at most ``block`` codes list their pairs (at most ``block**2 / 2`` each),
+      counted by a partial aggregation;
+    * pairs no such company holds can only reach the output through two large companies, so
+      they are listed from the codes each pair of large companies shares;
+    * every candidate pair then looks up how many large companies hold both of its codes.
+
+    Listing work is thus bounded by the small companies' pairs plus the pairs large companies
+    share, never by the square of one company's code set.
     """
+    if min_companies < 2:
+        raise ValueError("min_companies must be at least 2")
     sets = (
         active_assignments(assignments)
         .where(F.col("company_id").isNotNull())
         .select("company_id", "code")
         .distinct()
     )
-    k = F.count(F.lit(1)).over(Window.partitionBy("company_id"))
-    sized = sets.withColumn("_s", F.ceil(k / F.lit(block)).cast("int")).withColumn(
-        "_b", F.pmod(F.xxhash64("code"), F.col("_s")).cast("int")
+    sized = sets.withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy("company_id")))
+    small = sized.where(F.col("_k") <= block).select("company_id", "code")
+    large = sized.where(F.col("_k") > block).select("company_id", "code")
+
+    small_counts = (
+        _pairs_within(small, ["company_id"], block)
+        .groupBy("code_a", "code_b")
+        .agg(F.count(F.lit(1)).alias("_small"))
     )
-    every = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
-    left = sized.select(
-        "company_id", F.col("code").alias("code_a"), F.col("_b").alias("_i"), every.alias("_j")
+    shared = (
+        large.select(F.col("company_id").alias("_c1"), "code")
+        .join(large.select(F.col("company_id").alias("_c2"), "code"), "code")
+        .where(F.col("_c1") < F.col("_c2"))
     )
-    right = sized.select(
-        "company_id", F.col("code").alias("code_b"), F.col("_b").alias("_j"), every.alias("_i")
+    shared_pairs = _pairs_within(shared, ["_c1", "_c2"], block).select("code_a", "code_b")
+    candidates = small_counts.select("code_a", "code_b").unionByName(shared_pairs).distinct()
+
+    holders_a = large.select(F.col("company_id").alias("_c"), F.col("code").alias("code_a"))
+    holders_b = large.select(F.col("company_id").alias("_c"), F.col("code").alias("code_b"))
+    large_counts = (
+        candidates.join(holders_a, "code_a")
+        .join(holders_b, ["_c", "code_b"])
+        .groupBy("code_a", "code_b")
+        .agg(F.count(F.lit(1)).alias("_large"))
     )
-    pairs = left.join(right, ["company_id", "_i", "_j"]).where(F.col("code_a") < F.col("code_b"))
+    total = F.coalesce(F.col("_small"), F.lit(0)) + F.coalesce(F.col("_large"), F.lit(0))
     return (
-        pairs.groupBy("code_a", "code_b")
-        .agg(F.count(F.lit(1)).alias("companies"))
+        candidates.join(small_counts, ["code_a", "code_b"], "left")
+        .join(large_counts, ["code_a", "code_b"], "left")
+        .select("code_a", "code_b", total.cast("long").alias("companies"))
         .where(F.col("companies") >= min_companies)
     )
 

@@ -2,13 +2,16 @@
 
 Key deduplication may keep any row of a key, so it is checked against a brute-force listing of
 keys and input rows. The review sample is random, so it is checked for its rate per stratum,
-for equality with the profile it samples, and for not depending on partitioning.
+for equality with the profile it samples, and for not depending on partitioning. Code
+co-occurrence, which counts pairs of large companies without listing them, is checked against
+a brute-force pair count.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -103,3 +106,45 @@ def test_review_sample_does_not_depend_on_partitioning(spark, small_dir):
     # another seed draws another sample
     third = reports.sample_companies(profile, 0.01, 18)
     assert normalize(one.collect()) != normalize(third.collect())
+
+
+def _brute_force_pairs(rows, min_companies):
+    sets = {}
+    for code, company, active in rows:
+        if active and code is not None and company is not None:
+            sets.setdefault(company, set()).add(code)
+    counts = Counter()
+    for codes in sets.values():
+        ordered = sorted(codes)
+        for i, a in enumerate(ordered):
+            for b in ordered[i + 1:]:
+                counts[(a, b)] += 1
+    return sorted((a, b, n) for (a, b), n in counts.items() if n >= min_companies)
+
+
+def test_cooccurrence_matches_brute_force_with_large_companies(spark):
+    import random
+
+    from strata.sources import schemas as S
+
+    # Made-up assignments: many small companies and several companies above the block size,
+    # some pairs held only by large companies, some only by one company, NULL codes and
+    # inactive rows.
+    rnd = random.Random(11)
+    codes = [f"{i:02d}" for i in range(12)]
+    rows = []
+    for c in range(40):
+        size = rnd.choice([1, 2, 3, 3, 4, 6, 9, 12])
+        for code in rnd.sample(codes, size):
+            rows.append((code, f"c{c}", rnd.random() > 0.1))
+    rows += [(None, "c1", True), ("05", None, True)]
+    ts = datetime(2025, 1, 1)
+    df = spark.createDataFrame(
+        [(code, comp, None, "registry", "primary", act, ts, ts) for code, comp, act in rows],
+        S.ASSIGNMENTS,
+    )
+    for block in (2, 3, 5, 512):
+        got = sorted(tuple(r) for r in reports.code_cooccurrence_pairs(df, block=block).collect())
+        assert got == _brute_force_pairs(rows, 2), block
+    got3 = sorted(tuple(r) for r in reports.code_cooccurrence_pairs(df, 3, block=3).collect())
+    assert got3 == _brute_force_pairs(rows, 3)
