@@ -186,20 +186,29 @@ def code_cooccurrence_pairs(
         .where(F.col("_c1") < F.col("_c2"))
     )
     shared_pairs = _pairs_within(shared, ["_c1", "_c2"], block).select("code_a", "code_b")
-    candidates = small_counts.select("code_a", "code_b").unionByName(shared_pairs).distinct()
-
+    # Only pairs whose two codes are both held by some large company need the lookup. Those
+    # codes are a subset of the code list, so the filter is a semi join that adaptive
+    # execution broadcasts when it measures the set small, without moving the pair counts.
+    large_codes = large.select("code").distinct()
+    looked_up = (
+        small_counts.select("code_a", "code_b")
+        .join(large_codes.select(F.col("code").alias("code_a")), "code_a", "left_semi")
+        .join(large_codes.select(F.col("code").alias("code_b")), "code_b", "left_semi")
+        .unionByName(shared_pairs)
+        .distinct()
+    )
     holders_a = large.select(F.col("company_id").alias("_c"), F.col("code").alias("code_a"))
     holders_b = large.select(F.col("company_id").alias("_c"), F.col("code").alias("code_b"))
     large_counts = (
-        candidates.join(holders_a, "code_a")
+        looked_up.join(holders_a, "code_a")
         .join(holders_b, ["_c", "code_b"])
         .groupBy("code_a", "code_b")
         .agg(F.count(F.lit(1)).alias("_large"))
     )
+    # Both sides are grouped by the pair, so the full outer join needs no further shuffle.
     total = F.coalesce(F.col("_small"), F.lit(0)) + F.coalesce(F.col("_large"), F.lit(0))
     return (
-        candidates.join(small_counts, ["code_a", "code_b"], "left")
-        .join(large_counts, ["code_a", "code_b"], "left")
+        small_counts.join(large_counts, ["code_a", "code_b"], "full_outer")
         .select("code_a", "code_b", total.cast("long").alias("companies"))
         .where(F.col("companies") >= min_companies)
     )
