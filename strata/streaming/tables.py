@@ -13,6 +13,11 @@ writes the same folders again: each batch is applied exactly once.
 
 Resolving a version is one aggregation per key (``max_by`` over the version), which Spark
 combines map-side, so a key changed in many batches costs no more than one row per map task.
+
+A table has one writer (the stream that maintains it). The folders are listed once, when the
+table is first used, and the table then keeps track of the versions it writes; a read opens
+only the newest snapshot and the change folders after it, so the cost of a micro-batch does
+not grow with the age of the stream.
 """
 
 from __future__ import annotations
@@ -45,6 +50,7 @@ class ChangeLogTable:
         self.keys = list(keys)
         self.initial = initial
         self.snapshot_every = snapshot_every
+        self._known: dict[str, set[int]] = {}
 
     # ------------------------------------------------------------ layout
 
@@ -55,12 +61,14 @@ class ChangeLogTable:
         return f"{self._folder(kind)}/{_V}={version}"
 
     def versions(self, spark: SparkSession, kind: str = "changes") -> list[int]:
-        """Written versions of ``changes`` or ``snapshots``, from the folder's file names."""
-        try:
-            files = spark.read.parquet(self._folder(kind)).inputFiles()
-        except AnalysisException:
-            return []
-        return sorted({int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m})
+        """Written versions of ``changes`` or ``snapshots`` (listed from the files once)."""
+        if kind not in self._known:
+            try:
+                files = spark.read.parquet(self._folder(kind)).inputFiles()
+            except AnalysisException:
+                files = []
+            self._known[kind] = {int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m}
+        return sorted(self._known[kind])
 
     def has_versions_before(self, spark: SparkSession, version: int) -> bool:
         """True when a batch older than ``version`` has written changes or a snapshot."""
@@ -76,11 +84,17 @@ class ChangeLogTable:
             [*schema.fields, T.StructField(_DELETED, T.BooleanType()), T.StructField(_V, T.IntegerType())]
         )
 
-    def _read_kind(self, spark: SparkSession, kind: str, schema: T.StructType) -> DataFrame | None:
-        try:
-            return spark.read.schema(self._log_schema(schema)).parquet(self._folder(kind))
-        except AnalysisException:
+    def _read_versions(
+        self, spark: SparkSession, kind: str, versions: Sequence[int], schema: T.StructType
+    ) -> DataFrame | None:
+        """The rows of the given version folders only, with their version column."""
+        if not versions:
             return None
+        return (
+            spark.read.schema(self._log_schema(schema))
+            .option("basePath", self._folder(kind))
+            .parquet(*[self.location(kind, v) for v in versions])
+        )
 
     def read(
         self,
@@ -101,20 +115,17 @@ class ChangeLogTable:
         snaps = [v for v in self.versions(spark, "snapshots") if limit is None or v < limit]
         if snaps:
             base_v = snaps[-1]
-            snap = self._read_kind(spark, "snapshots", schema)
-            base = snap.where(F.col(_V) == base_v)
+            base = self._read_versions(spark, "snapshots", [base_v], schema)
         else:
             base_v = -1
             base = cast_to_schema(self.initial(), schema).withColumns(
                 {_DELETED: F.lit(False), _V: F.lit(-1)}
             )
         parts = [base]
-        changes = self._read_kind(spark, "changes", schema)
+        newer = [v for v in self.versions(spark, "changes") if v > base_v and (before is None or v < before)]
+        changes = self._read_versions(spark, "changes", newer, schema)
         if changes is not None:
-            newer = F.col(_V) > base_v
-            if before is not None:
-                newer = newer & (F.col(_V) < before)
-            parts.append(changes.where(newer))
+            parts.append(changes)
         log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         if only is not None:
             cols = list(only.columns)
@@ -144,8 +155,10 @@ class ChangeLogTable:
         schema = self._schema(rows.sparkSession)
         flag = F.coalesce(deleted, F.lit(False)) if deleted is not None else F.lit(False)
         out = cast_to_schema(rows.withColumn(_DELETED, flag), self._log_schema(schema)).drop(_V)
-        overwrite_table(out, self.location("changes", version))
         spark = rows.sparkSession
+        self.versions(spark, "changes")
+        overwrite_table(out, self.location("changes", version))
+        self._known["changes"].add(version)
         last_snap = max([-1, *[v for v in self.versions(spark, "snapshots") if v < version]])
         pending = [v for v in self.versions(spark, "changes") if last_snap < v <= version]
         if len(pending) >= self.snapshot_every:
@@ -157,4 +170,6 @@ class ChangeLogTable:
         """Write ``df`` as the whole table as of ``version``."""
         schema = self._schema(df.sparkSession)
         out = cast_to_schema(df.withColumn(_DELETED, F.lit(False)), self._log_schema(schema)).drop(_V)
+        self.versions(df.sparkSession, "snapshots")
         overwrite_table(out, self.location("snapshots", version))
+        self._known["snapshots"].add(version)

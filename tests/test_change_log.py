@@ -53,6 +53,10 @@ def test_change_log_matches_dictionary_model(spark, tmp_path):
 
     # snapshots were taken every three batches and reads start from them
     assert table.versions(spark, "snapshots") == [2, 5]
+    # a restarted stream opens the table afresh and finds the same state from the files
+    reopened = ChangeLogTable(str(tmp_path / "t"), ["k"], table.initial, snapshot_every=3)
+    assert reopened.versions(spark, "changes") == list(range(8))
+    assert _read(reopened, spark) == _rows(model)
     # any earlier state can still be read
     for version, state in enumerate(history):
         assert _read(table, spark, before=version + 1) == _rows(state), version
