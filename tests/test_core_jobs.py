@@ -33,3 +33,14 @@ def test_job_matches_sql_on_odd_tables(spark, odd_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, small_dir, job, sql):
     assert_same(job(spark, small_dir), small_dir, sql)
+
+
+def test_next_assignments_equal_the_refresh(spark, odd_dir):
+    """Reports compute the assignment table without landing the other layers; it must be the
+    table the full refresh writes."""
+    from tests.support import spark_rows
+
+    lean = core.next_assignments(spark, odd_dir)
+    full = core.refresh_company_codes(spark, odd_dir)
+    assert lean.columns == full.columns
+    assert spark_rows(lean) == spark_rows(full)
