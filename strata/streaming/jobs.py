@@ -137,11 +137,17 @@ def stream_manual_assignments(
 
     The first merge covers every manual row and writes the assignment table whole. Later ones
     merge only the companies the micro-batch changed: their manual rows, read from the change
-    log, are the merge target, and only the merged rows are appended, so each batch reads,
+    log (which is split into hash buckets of the company, so only the touched buckets are
+    opened), are the merge target, and only the merged rows are appended, so each batch reads,
     shuffles and writes only what it changed.
     """
     stage_t = _stage_annotations_table(spark, work_dir)
-    assign_t = ChangeLogTable(f"{work_dir}/assignments", ["code", "company_id", "source"], lambda: assignments)
+    assign_t = ChangeLogTable(
+        f"{work_dir}/assignments",
+        ["code", "company_id", "source"],
+        lambda: assignments,
+        bucket_key="company_id",
+    )
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         run_ts = clock()

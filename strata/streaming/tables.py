@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from strata.sources.io import cast_to_schema, overwrite_table
 
 _VERSION = re.compile(r"/v=(\d+)/")
-_V, _DELETED = "v", "_deleted"
+_V, _DELETED, _BUCKET = "v", "_deleted", "bucket"
 
 
 class ChangeLogTable:
@@ -45,11 +45,15 @@ class ChangeLogTable:
         keys: Sequence[str],
         initial: Callable[[], DataFrame],
         snapshot_every: int = 16,
+        bucket_key: str | None = None,
+        buckets: int = 64,
     ):
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.initial = initial
         self.snapshot_every = snapshot_every
+        self.bucket_key = bucket_key
+        self.buckets = buckets
         self._known: dict[str, set[int]] = {}
 
     # ------------------------------------------------------------ layout
@@ -80,9 +84,21 @@ class ChangeLogTable:
         return self.initial().schema
 
     def _log_schema(self, schema: T.StructType) -> T.StructType:
-        return T.StructType(
-            [*schema.fields, T.StructField(_DELETED, T.BooleanType()), T.StructField(_V, T.IntegerType())]
-        )
+        fields = [*schema.fields, T.StructField(_DELETED, T.BooleanType()), T.StructField(_V, T.IntegerType())]
+        if self.bucket_key:
+            fields.append(T.StructField(_BUCKET, T.IntegerType()))
+        return T.StructType(fields)
+
+    def _bucket(self, c: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(c)), F.lit(self.buckets)).cast("int")
+
+    def _write(self, out: DataFrame, kind: str, version: int) -> None:
+        """Write one version folder, split into hash buckets of ``bucket_key`` if set."""
+        if self.bucket_key:
+            out = out.withColumn(_BUCKET, self._bucket(self.bucket_key))
+            overwrite_table(out, self.location(kind, version), partition_by=[_BUCKET])
+        else:
+            overwrite_table(out, self.location(kind, version))
 
     def _read_versions(
         self, spark: SparkSession, kind: str, versions: Sequence[int], schema: T.StructType
@@ -121,12 +137,21 @@ class ChangeLogTable:
             base = cast_to_schema(self.initial(), schema).withColumns(
                 {_DELETED: F.lit(False), _V: F.lit(-1)}
             )
+            if self.bucket_key:
+                base = base.withColumn(_BUCKET, self._bucket(self.bucket_key))
         parts = [base]
         newer = [v for v in self.versions(spark, "changes") if v > base_v and (before is None or v < before)]
         changes = self._read_versions(spark, "changes", newer, schema)
         if changes is not None:
             parts.append(changes)
         log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        if only is not None and self.bucket_key and self.bucket_key in only.columns:
+            # The touched buckets (at most ``buckets`` small integers) prune the folders read,
+            # so a few keys cost a few buckets of each version, not the whole table.
+            touched = [
+                r[0] for r in only.select(self._bucket(self.bucket_key)).distinct().collect()
+            ]
+            log = log.where(F.col(_BUCKET).isin(touched))
         if only is not None:
             cols = list(only.columns)
             wanted = only.select(*[F.col(c).alias(f"_k_{c}") for c in cols]).distinct()
@@ -157,7 +182,7 @@ class ChangeLogTable:
         out = cast_to_schema(rows.withColumn(_DELETED, flag), self._log_schema(schema)).drop(_V)
         spark = rows.sparkSession
         self.versions(spark, "changes")
-        overwrite_table(out, self.location("changes", version))
+        self._write(out, "changes", version)
         self._known["changes"].add(version)
         last_snap = max([-1, *[v for v in self.versions(spark, "snapshots") if v < version]])
         pending = [v for v in self.versions(spark, "changes") if last_snap < v <= version]
@@ -171,5 +196,5 @@ class ChangeLogTable:
         schema = self._schema(df.sparkSession)
         out = cast_to_schema(df.withColumn(_DELETED, F.lit(False)), self._log_schema(schema)).drop(_V)
         self.versions(df.sparkSession, "snapshots")
-        overwrite_table(out, self.location("snapshots", version))
+        self._write(out, "snapshots", version)
         self._known["snapshots"].add(version)

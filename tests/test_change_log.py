@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.streaming.tables import ChangeLogTable
@@ -22,7 +23,8 @@ def _read(table, spark, **kw) -> list:
     )
 
 
-def test_change_log_matches_dictionary_model(spark, tmp_path):
+@pytest.mark.parametrize("bucket_key", [None, "k"])
+def test_change_log_matches_dictionary_model(spark, tmp_path, bucket_key):
     rnd = random.Random(7)
     keys = [None, "a", "b", "c", "d", "e"]
     initial = {None: "n0", "a": "a0", "b": "b0"}
@@ -31,6 +33,8 @@ def test_change_log_matches_dictionary_model(spark, tmp_path):
         ["k"],
         lambda: spark.createDataFrame(list(initial.items()), SCHEMA),
         snapshot_every=3,
+        bucket_key=bucket_key,
+        buckets=4,
     )
     model = dict(initial)
     history = []
@@ -54,7 +58,9 @@ def test_change_log_matches_dictionary_model(spark, tmp_path):
     # snapshots were taken every three batches and reads start from them
     assert table.versions(spark, "snapshots") == [2, 5]
     # a restarted stream opens the table afresh and finds the same state from the files
-    reopened = ChangeLogTable(str(tmp_path / "t"), ["k"], table.initial, snapshot_every=3)
+    reopened = ChangeLogTable(
+        str(tmp_path / "t"), ["k"], table.initial, snapshot_every=3, bucket_key=bucket_key, buckets=4
+    )
     assert reopened.versions(spark, "changes") == list(range(8))
     assert _read(reopened, spark) == _rows(model)
     # any earlier state can still be read
