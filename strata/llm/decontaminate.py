@@ -24,7 +24,7 @@ WINDOW = 13
 #: Benchmark text per automaton. A larger benchmark is scanned for in several blocks of items.
 BLOCK_BYTES = 8_000_000
 
-_WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_WORD = re.compile(rb"[^ ]+")
 _NORMAL = bytes(
     c + 32 if 0x41 <= c <= 0x5A else c if c >= 0x80 or chr(c).isdigit() or 0x61 <= c <= 0x7A else 0x20
     for c in range(256)
@@ -76,7 +76,7 @@ def _spans(text: bytes, hits: np.ndarray) -> list[dict[str, int]]:
     """Character ranges of the original text that the hit words stretch over."""
     cuts = np.flatnonzero(np.diff(hits) > 1)
     firsts, lasts = hits[np.r_[0, cuts + 1]], hits[np.r_[cuts, len(hits) - 1]]
-    places = [m.span() for m in _WORD.finditer(text)]
+    places = [m.span() for m in _WORD.finditer(text.translate(_NORMAL))]
     at = lambda i: len(text[:i].decode())
     return [{"start": at(places[a][0]), "end": at(places[b][1])} for a, b in zip(firsts, lasts)]
 
