@@ -71,6 +71,7 @@ def _list_minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _pack_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        batch = batch.filter(batch.column("minimisers").is_valid())
         ids, texts = batch.column("doc_id").to_pylist(), texts_of(batch)
         wanted = batch.column("minimisers").to_pylist()
         for a, b in slices(texts):
@@ -99,10 +100,10 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     documents that have any.
     """
     spark = docs.sparkSession
-    docs = docs.where("doc_id is not null and text is not null")
-    listed = write_and_read(
-        docs.mapInArrow(_list_minimisers, "doc_id long, minimiser long"), new_run_dir(spark, "minimisers")
+    listed = docs.where("doc_id is not null and text is not null").mapInArrow(
+        _list_minimisers, "doc_id long, minimiser long"
     )
+    listed = write_and_read(listed, new_run_dir(spark, "minimisers"))
     shared = (
         listed.groupBy("minimiser")
         .agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"))
@@ -110,9 +111,11 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         .select("minimiser")
     )
     wanted = listed.join(shared, "minimiser").groupBy("doc_id").agg(F.collect_set("minimiser").alias("minimisers"))
-    runs = docs.join(wanted, "doc_id").mapInArrow(
+    # A left join like the one that cuts the ranges out: both read the same shuffle of the texts.
+    runs = docs.join(wanted, "doc_id", "left").mapInArrow(
         _pack_runs, "doc_id long, first_word long, minimiser long, packed string"
     )
+    runs = runs.repartition("minimiser")  # one shuffle serves both comparisons below
     # Equal strings first: only the earliest document's copy needs its windows looked at.
     same = Window.partitionBy("minimiser", "string_hash")
     runs = runs.withColumn("string_hash", F.xxhash64("packed")).withColumn("earliest", F.min("doc_id").over(same))

@@ -1,7 +1,7 @@
 """Vectorised word hashing shared by the text operators.
 
 A word is a run of characters other than space, tab, line feed, vertical tab, form feed and
-carriage return. Texts are handled in slices of a few megabytes, so the arrays below stay small
+carriage return. Texts are handled in slices of a quarter megabyte, so the arrays below stay small
 whatever the size of an Arrow batch; a single longer text makes a slice of its own.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 250_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
