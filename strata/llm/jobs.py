@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, repeated_passages, token_files
+from strata.llm import decontaminate, host_rules, mixing, repeated_passages, token_files
 from strata.sources.io import new_run_dir
 
 
@@ -47,3 +47,21 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         decontaminate.is_contaminated(n_hit, F.col("n_words")).alias("contaminated"),
     )
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix with sources weighing 1, 2, 3 in turn takes."""
+    rows = _documents(spark, data_dir).select(
+        F.col("doc_id").alias("payload"), F.col("doc_id").alias("id"), "source", mixing.text_size(F.col("text")).alias("size")
+    )
+    return mixing.sample_copies(rows).select(
+        F.col("payload").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+    )
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule measurements of every document and whether it is kept."""
+    judged = host_rules.judge_documents(_documents(spark, data_dir))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken_rules"
+    )

@@ -14,13 +14,18 @@ BLOCK = 1024
 ESCAPE = 15
 #: Values per word and bits per value, by selector.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1], dtype=np.int64)
-WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60], dtype=np.int64)
+WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60], dtype=np.int8)
 
 
 def _bit_lengths(values: np.ndarray) -> np.ndarray:
-    high = (values >> np.uint64(32)).astype(np.float64)
+    """How many bits each value needs, read from the exponent of its floating-point form."""
     low = (values & np.uint64(0xFFFFFFFF)).astype(np.float64)
-    return np.where(high > 0, np.frexp(high)[1] + 32, np.frexp(low)[1]).astype(np.int8)
+    bits = ((low.view(np.int64) >> 52) - 1022).clip(0).astype(np.int8)
+    high = values >> np.uint64(32)
+    if high.any():
+        over = ((high.astype(np.float64).view(np.int64) >> 52) - 1022).clip(0).astype(np.int8)
+        bits = np.where(over > 0, over + np.int8(32), bits)
+    return bits
 
 
 def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -36,17 +41,18 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     grid[:, :BLOCK] = padded.reshape(blocks, BLOCK)
     flat = grid.reshape(-1)
     bits = _bit_lengths(flat)
-    choice = np.full(len(flat), ESCAPE, dtype=np.int8)
-    widest = int(bits.max(initial=0))
-    for selector in range(len(COUNTS) - 1, -1, -1):  # a denser selector replaces a wider one
-        count, width = int(COUNTS[selector]), int(WIDTHS[selector])
-        if width >= widest:
-            choice[: len(flat) - count + 1] = selector
-            continue
-        over = np.zeros(len(flat) + 1, dtype=np.int32)
-        np.cumsum(bits > width, out=over[1:])
-        fits = over[count:] == over[: len(over) - count]
-        choice[: len(fits)][fits] = selector
+    # A selector that fits implies that all wider ones do, so counting them finds the densest.
+    fitting = np.zeros(len(flat), dtype=np.int8)
+    widest, have = bits, 1  # the widest of the next ``have`` values
+    for selector in range(len(COUNTS) - 1, -1, -1):
+        count = int(COUNTS[selector])
+        while have < count:
+            more = min(have, count - have)
+            widest = np.maximum(widest[:-more], widest[more:])
+            have += more
+        fitting[: len(widest)] += (widest <= WIDTHS[selector]).view(np.int8)
+    choice = len(COUNTS) - fitting
+    choice[fitting == 0] = ESCAPE
     step = np.append(COUNTS, [0, 1])  # an escape takes one value
 
     length = np.full(blocks, BLOCK, dtype=np.int64)
@@ -54,18 +60,14 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         length[-1] = n - (blocks - 1) * BLOCK
     at = np.zeros(blocks, dtype=np.int64)
     open_blocks = np.arange(blocks)
-    owners, firsts = [], []
+    opens_word = np.zeros(len(flat), dtype=bool)
     while len(open_blocks):
         first = open_blocks * row + at[open_blocks]
-        owners.append(open_blocks)
-        firsts.append(first)
+        opens_word[first] = True
         at[open_blocks] += step[choice[first]]
         open_blocks = open_blocks[at[open_blocks] < length[open_blocks]]
-    if not owners:
-        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-    owner, first = np.concatenate(owners), np.concatenate(firsts)
-    order = np.argsort(first, kind="stable")
-    owner, first = owner[order], first[order]
+    first = np.flatnonzero(opens_word)
+    owner = first // row
     selectors = choice[first]
     words = selectors.astype(np.uint64) << np.uint64(60)
     for selector in np.unique(selectors[selectors != ESCAPE]):
