@@ -8,10 +8,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, host_rules, mixing, repeated_passages, token_files
+from strata.llm import (
+    context_tree, decontaminate, graded_quality, host_rules, language_id, mixing, near_duplicates, repeated_passages,
+    token_files,
+)
 from strata.sources.io import new_run_dir
 
 
@@ -65,3 +68,35 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken_rules"
     )
+
+
+def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each text is under a context tree and under word frequencies."""
+    return context_tree.score_texts(_documents(spark, data_dir))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies each document belongs to."""
+    return near_duplicates.near_duplicate_classes(_documents(spark, data_dir))
+
+
+def _held_out(remainder: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == remainder
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every text, learned from three quarters of the labelled ones."""
+    docs = _documents(spark, data_dir)
+    model = language_id.learn_languages(docs.where(~_held_out(2, 4)))
+    found = language_id.identify(docs, model)
+    return found.select("doc_id", _held_out(2, 4).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of every text: 0 toxic, 1 poor, 2 good, learned from three quarters of the ratings."""
+    docs = _documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~_held_out(2, 4))
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    rated = docs.join(labels.select("doc_id", grade.alias("grade")), "doc_id")
+    found = graded_quality.grade_texts(docs, graded_quality.learn_grades(rated, 3), wanted=2)
+    return found.select("doc_id", _held_out(2, 4).alias("held_out"), "expected_grade", "tail_probability", "selected")

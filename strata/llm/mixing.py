@@ -2,9 +2,9 @@
 
 Every document of a source is expected to appear ``target / source size`` times. Laid end to end,
 these expectations make a line per source; with one random offset, a document is emitted once for
-each whole number its piece of the line crosses. Lines run from short to long documents, and the
-offset of a source is the one of a few random draws whose words come nearest to its target, so even
-a source of few documents with uneven lengths meets it.
+each whole number its piece of the line crosses. Lines run in the order of a hash, and the offset of
+a source is the one of a few random draws whose words come nearest to its target, so even a source
+of few documents with uneven lengths comes close to it.
 
 The line is never summed row by row across a source, which may hold a third of all rows: documents
 fall into cells by length and id hash, the few cells are summed first, and each document only needs
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from strata.llm.columns import word_array
 from strata.sources.io import new_run_dir, write_and_read
 
-CELLS_PER_LENGTH = 64
+CELLS_PER_SOURCE = 4096
 OFFSET_DRAWS = 32
 
 
@@ -53,28 +53,25 @@ def sample_copies(
 ) -> DataFrame:
     """How often each row enters the mix.
 
-    ``rows`` has ``payload`` (anything, returned as it is), ``id`` (any type; orders equal lengths),
+    ``rows`` has ``payload`` (anything, returned as it is), ``id`` (any type; its hash orders the rows),
     ``source`` and ``size``. Adds ``source_size``, ``target`` and ``copies``. NULL is a source like
-    any other. The same rows, seed and weights give the same copies; rows equal in source, size and
-    id may swap theirs.
+    any other. The same rows, seed and weights give the same copies; rows equal in source, id and
+    size may swap theirs.
     """
     spark = rows.sparkSession
-    length = F.floor(64 * F.log2(F.col("size") + 1.0)).cast("int")
-    rows = rows.select(
-        "*", length.alias("length_class"), F.pmod(F.xxhash64("id"), F.lit(CELLS_PER_LENGTH)).alias("cell")
-    )
-    keys = ["source", "length_class", "cell"]
+    rows = rows.withColumn("cell", F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(CELLS_PER_SOURCE)))
+    keys = ["source", "cell"]
     cells = write_and_read(
         rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"), F.sum("size").alias("words")),
         new_run_dir(spark, "mix-cells"),
     )
     targets = source_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most_copies)
-    earlier = Window.partitionBy("source").orderBy("length_class", "cell").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = cells.select(*keys, F.coalesce(F.sum("n_rows").over(earlier), F.lit(0)).alias("rows_before"))
     cells = _null_safe_join(cells, targets, ["source"])
 
     def placed(part: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy("size", "id"))
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("id", "size"))
         found = _null_safe_join(part.withColumn("place", place), cells, keys)
         rate = F.least(F.col("target") / F.col("source_size"), F.lit(float(most_copies)))
         return found.withColumn("at", F.col("rows_before") + F.col("place")).withColumn(
@@ -87,11 +84,11 @@ def sample_copies(
 
     # multiples of 1/1024, so that sums with whole numbers are exact
     draws = [F.pmod(F.xxhash64(F.lit(seed), F.lit(i), "source"), F.lit(1024)) / 1024 for i in range(OFFSET_DRAWS)]
-    outcomes = [
-        F.struct(F.abs(F.sum(F.col("size") * copies(d)) - F.first("target")).alias("miss"), F.first(d).alias("offset"))
-        for d in draws
-    ]
-    offsets = placed(rows.drop("payload")).groupBy("source").agg(F.array_min(F.array(*outcomes))["offset"].alias("offset"))
+    taken = placed(rows.drop("payload")).groupBy("source", "target").agg(
+        *[F.sum(F.col("size") * copies(d)).alias(f"taken_{i}") for i, d in enumerate(draws)]
+    )
+    misses = [F.struct(F.abs(F.col(f"taken_{i}") - F.col("target")), d.alias("offset")) for i, d in enumerate(draws)]
+    offsets = taken.select("source", F.array_min(F.array(*misses))["offset"].alias("offset"))
     return _null_safe_join(placed(rows), offsets, ["source"]).select(
         "payload", "size", "source_size", "target", copies(F.col("offset")).alias("copies")
     )

@@ -16,8 +16,10 @@ SLICE_BYTES = 250_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_WORD_KINDS = np.ones(256, dtype=np.uint8)
+_WORD_KINDS[[9, 10, 11, 12, 13, 32]] = 0
+#: Lower-cases A to Z in UTF-8 bytes and leaves all else.
+LOWER = bytes(c + 32 if 0x41 <= c <= 0x5A else c for c in range(256))
 _LETTER = np.random.default_rng(20240601).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
@@ -61,23 +63,32 @@ def slices(texts: list[bytes | None], limit: int = SLICE_BYTES) -> Iterator[tupl
         yield begin, len(texts)
 
 
-def hash_words(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of ``texts`` in order, and where each text's words begin.
+def hash_runs(texts: list[bytes | None], kinds: np.ndarray, longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of one kind of byte in order, and where each text's runs begin.
 
-    The second array has one entry more than there are texts: text ``i`` owns the words from
-    ``offsets[i]`` to ``offsets[i + 1]``. A NULL text has none.
+    ``kinds`` gives the kind of each byte value; kind 0 separates and belongs to no run. The second
+    array has one entry more than there are texts: text ``i`` owns the runs from ``offsets[i]`` to
+    ``offsets[i + 1]``. A NULL text has none. With ``longest``, only that many first bytes of a run
+    count.
     """
-    buf = np.frombuffer(b"\n".join([t or b"" for t in texts]) + b"\n", dtype=np.uint8)
-    space = _IS_SPACE[buf]
-    edge = np.flatnonzero(space[1:] != space[:-1]) + 1
-    if len(buf) and not space[0]:
-        edge = np.concatenate(([0], edge))
-    starts, ends = edge[0::2], edge[1::2]
+    buf = np.frombuffer(b"\n" + b"\n".join([t or b"" for t in texts]) + b"\n", dtype=np.uint8)
+    kind = kinds[buf]
+    edge = np.flatnonzero(kind[1:] != kind[:-1]) + 1
+    starts, ends = edge[:-1], edge[1:]
+    filled = kind[starts] > 0
+    starts, ends = starts[filled], ends[filled]
+    if longest:
+        ends = np.minimum(ends, starts + longest)
     lengths = np.fromiter((len(t or b"") + 1 for t in texts), dtype=np.int64, count=len(texts))
     begins = np.concatenate(([0], np.cumsum(lengths)))
     return run_hashes(_LETTER[buf], starts, ends), np.searchsorted(starts, begins)
 
 
-def texts_of(batch: pa.RecordBatch, name: str = "text") -> list[bytes | None]:
-    """The UTF-8 bytes of a batch's text column."""
+def hash_words(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`hash_runs` of words."""
+    return hash_runs(texts, _WORD_KINDS)
+
+
+def texts_of(batch: pa.RecordBatch | pa.Table, name: str = "text") -> list[bytes | None]:
+    """The UTF-8 bytes of a text column."""
     return batch.column(name).cast(pa.large_binary()).to_pylist()
