@@ -11,6 +11,12 @@ def word_array(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), "[ \t-\r]+"), "")
 
 
+def word_count(text: Column) -> Column:
+    """How many words :func:`word_array` would hold, without building them."""
+    marks = F.regexp_replace(text, "[ \t-\r]*+[^ \t-\r]++[ \t-\r]*+", "w")
+    return F.coalesce(F.when(F.startswith(marks, F.lit("w")), F.length(marks)), F.lit(0)).cast("long")
+
+
 def let(value: Column, use) -> Column:
     """``use(value)`` with the value computed once, however often the result refers to it."""
     return F.transform(F.array(value), use)[0]

@@ -15,6 +15,7 @@ from strata.llm import (
     context_tree, decontaminate, graded_quality, host_rules, language_id, mixing, near_duplicates, repeated_passages,
     token_files,
 )
+from strata.llm.columns import word_count
 from strata.sources.io import new_run_dir
 
 
@@ -55,7 +56,7 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix with sources weighing 1, 2, 3 in turn takes."""
     rows = _documents(spark, data_dir).select(
-        F.col("doc_id").alias("payload"), F.col("doc_id").alias("id"), "source", mixing.text_size(F.col("text")).alias("size")
+        F.col("doc_id").alias("payload"), F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size")
     )
     return mixing.sample_copies(rows).select(
         F.col("payload").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.columns import word_array
+from strata.llm.columns import word_count
 from strata.sources.io import new_run_dir, write_and_read
 
 CELLS_PER_SOURCE = 4096
@@ -100,16 +100,11 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(renamed, on).drop(*[f"{k}_joined" for k in keys])
 
 
-def text_size(text: Column) -> Column:
-    """Words of a text; a NULL text has none."""
-    return F.size(word_array(text)).cast("long")
-
-
 def mix_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_copies: float = 3, seed: int = 0) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as it was sampled, with its own columns."""
     rows = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("payload"), docs["doc_id"].alias("id"),
-        docs["source"], text_size(docs["text"]).alias("size"),
+        docs["source"], word_count(docs["text"]).alias("size"),
     )
     mixed = sample_copies(rows, weights, most_copies, seed).where("copies > 0")
     return mixed.select("payload", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("payload.*")

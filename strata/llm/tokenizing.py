@@ -24,7 +24,7 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: A word of letters with punctuation after it; the mark before it says what it follows.
 _SIMPLE = re.compile(rf"([\n\r]?)([{_LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
 _START = "\r"  # marks the piece that opens a text, which no space precedes
-_MAX_PIECES = 1_000_000
+_MAX_PIECES = 800_000
 _MAX_PIECE_CHARS = 200
 _encoders: dict[int, TextEncoder] = {}
 
@@ -64,7 +64,6 @@ class TextEncoder:
         self._alphabet = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in (32, *range(0xC0, 0x250))}
         self._pieces = _Store(self._encode_whole)  # of texts with white space of any kind
         self._words = _Store(self._encode_word)  # of texts with single spaces and line ends only
-        self._letters = _Store(self._encode_letters)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a NULL text is an empty one."""
@@ -93,7 +92,7 @@ class TextEncoder:
         if not parts:
             return self._encode_whole(word[1:] if word[:1] == _START else word if word[:1] == "\n" else " " + word)
         before, letters, marks = parts.groups()
-        ids = self._letters[letters if before else " " + letters]
+        ids = self._encode_letters(letters if before else " " + letters)
         if before == "\n":
             ids = self._pieces[before] + ids
         return ids + self._pieces[marks] if marks else ids
