@@ -254,13 +254,18 @@ def organizations_absent_from_feed(spark: SparkSession, data_dir: str) -> DataFr
     return _write(spark, organizations_from_feed(raw, prev, DEFAULT_RUN_TS), "organizations", "orgs-from-feed")
 
 
-def export_active_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the active assignments after a refresh as Parquet partitioned by source."""
+def publish_active_assignments(assignments: DataFrame, path: str) -> DataFrame:
+    """Replace the folder at ``path`` with the active assignments, partitioned by source.
+
+    A source without active rows leaves no partition behind, so readers of the folder always see
+    the last export only.
+    """
+    columns = ["code", "company_id", "level", "create_date", "modify_date", "source"]
+    active = assignments.where(F.col("active")).select(columns)
+    return write_and_read(active, path, partition_by=["source"]).select(columns)
+
+
+def export_active_assignments(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Publish the active assignments after a refresh, at ``path`` or in the run's own folder."""
     run = run_refresh(spark, data_dir, label="export")
-    active = run["assignments"].where(F.col("active")).select(
-        "code", "company_id", "level", "create_date", "modify_date", "source"
-    )
-    path = f"{run.out_dir}/export/active_assignments"
-    return write_and_read(active, path, partition_by=["source"]).select(
-        "code", "company_id", "level", "create_date", "modify_date", "source"
-    )
+    return publish_active_assignments(run["assignments"], path or f"{run.out_dir}/export/active_assignments")

@@ -26,7 +26,7 @@ otherwise a join multiplies the matching target row.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -59,17 +59,6 @@ def _outer(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     return t.join(s, _key_match(t, s, keys), "full_outer")
 
 
-def _split_scope(
-    target: DataFrame, scope: Mapping[str, object] | None
-) -> tuple[DataFrame, DataFrame | None]:
-    """Split the target into rows a merge may touch and rows it passes through unchanged."""
-    if not scope:
-        return target, None
-    cond = reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in scope.items()])
-    inside = F.coalesce(cond, F.lit(False))
-    return target.where(inside), target.where(~inside)
-
-
 def _ts(run_ts: datetime) -> Column:
     return F.lit(run_ts).cast("timestamp")
 
@@ -136,7 +125,6 @@ def merge_upsert_deactivate(
     keys: Sequence[str],
     run_ts: datetime,
     preserve: Sequence[str] = ("create_date",),
-    scope: Mapping[str, object] | None = None,
     active: str = "active",
     modified: str = "modify_date",
     within: Column | None = None,
@@ -145,23 +133,10 @@ def merge_upsert_deactivate(
 
     A matching key takes the source row (which the caller stamps active with ``run_ts``) but
     keeps the target's ``preserve`` columns, so a reactivated row keeps its first creation time.
-    ``scope`` (``{key_column: value}``) limits the merge to target rows of one partition of the
-    key space, such as one assignment source: rows outside it pass through without a shuffle
-    and are never deactivated. Every source row must lie inside the scope. ``scope=None``
-    deactivates any absent target row, whatever its source.
-
-    ``within`` (a predicate on target rows) is the in-join form of a scope: absent target rows
-    outside it keep their values, but they go through the same join. Use it when nearly every
-    row is in scope, so the target is read once rather than split into two scans.
+    Absent target rows outside ``within`` (a predicate on target rows, such as one assignment
+    source) keep their values; without it any absent target row is deactivated.
     """
-    if scope:
-        bad = reduce(
-            lambda a, b: a | b,
-            [~F.coalesce(F.col(k) == F.lit(v), F.lit(False)) for k, v in scope.items()],
-        )
-        source = source.where(~bad)
-    inside, outside = _split_scope(target, scope)
-    j = _outer(inside, source, keys)
+    j = _outer(target, source, keys)
     in_t = F.col(_IN_T).isNotNull()
     in_s = F.col(_IN_S).isNotNull()
     was_active = F.coalesce(F.col(active), F.lit(False))
@@ -182,8 +157,7 @@ def merge_upsert_deactivate(
         else:
             v = F.when(in_s, F.col(_src(c))).otherwise(F.col(c))
         cols.append(v.alias(c))
-    merged = j.select(cols)
-    return merged if outside is None else merged.unionByName(outside)
+    return j.select(cols)
 
 
 def merge_outcome(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from decimal import Decimal
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,7 @@ from pyspark.sql import types as T
 DISTINCT_LG_K = 14
 # Rank accuracy of the quantile summaries: error at most 1 / QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 10_000
-# Codes the heavy-hitter sketch reports, and the items it tracks (error about 3.5 / tracked).
-TOP_CODES_K = 200
+# Items the heavy-hitter sketch tracks, at least (error about 3.5 / tracked).
 TOP_CODES_TRACKED = 16_384
 
 
@@ -44,7 +44,10 @@ def distinct_estimate(c: Column, dtype: T.DataType) -> Column:
         v = c.cast("int")
     else:
         v = c.cast("string")
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(v, DISTINCT_LG_K)), F.lit(0)).cast("double")
+    found = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(v, DISTINCT_LG_K)), F.lit(0)).cast("double")
+    if isinstance(dtype, T.StringType):  # sketches leave the empty string out
+        found = found + F.coalesce(F.max(F.when(c == "", 1)), F.lit(0))
+    return found
 
 
 def approx_distinct_companies_per_code(raw: DataFrame) -> DataFrame:
@@ -85,9 +88,11 @@ def approx_top_codes(
     rows = raw.where(
         (F.col("probability") >= F.lit(threshold)) & F.col("sector_code").isNotNull()
     )
+    most = ceil(1.5 / share)  # more codes than can reach the share, estimates included
+    tracked = max(TOP_CODES_TRACKED, 1 << (100 * most).bit_length())
     summary = rows.agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(sector_code, {TOP_CODES_K}, {TOP_CODES_TRACKED})").alias("top"),
+        F.expr(f"approx_top_k(sector_code, {most}, {tracked})").alias("top"),
     )
     return (
         summary.select("n", F.explode("top").alias("t"))

@@ -180,14 +180,19 @@ def merge_assignments(
     A matching key takes the new level, becomes active and keeps its ``create_date``; a new key
     is inserted; an absent active key is soft-deleted once -- but only among target rows whose
     source is in ``sources``. Rows of other sources pass through untouched, without a shuffle.
-    ``sources=None`` deactivates absent rows of every source.
+    ``sources=None`` deactivates absent rows of every source. A source row tagged otherwise than
+    ``sources`` raises an error when the merge runs, rather than being left out.
     """
     target = cast_to_schema(target, S.ASSIGNMENTS)
     keys = list(S.KEYS["assignments"])
     if sources is None:
         return merge_upsert_deactivate(target, source, keys, run_ts)
     inside = F.coalesce(F.col("source").isin(list(sources)), F.lit(False))
-    in_scope = source.where(F.col("source").isin(list(sources)))
+    tag = F.col("source")
+    stray = F.concat(F.lit("assignment of a source outside this merge: "), F.coalesce(tag, F.lit("NULL")))
+    in_scope = source.withColumn(
+        "source", F.when(tag.isin(list(sources)), tag).otherwise(F.raise_error(stray).cast("string"))
+    )
     if set(sources) >= set(S.SOURCES):
         # Every known source is in scope, so (nearly) every target row is: one scan and one
         # join of the target, rows of any other source kept as they are.
@@ -196,21 +201,25 @@ def merge_assignments(
     return merged.unionByName(target.where(~inside))
 
 
-def assign_registry(stage_registry: DataFrame, target: DataFrame, run_ts: datetime) -> DataFrame:
-    """Merge registry assignments, deactivating only registry rows."""
-    return merge_assignments(target, registry_assignments(stage_registry, run_ts), run_ts, ["registry"])
+def assign_registry(
+    stage_registry: DataFrame, target: DataFrame, run_ts: datetime, source: str = "registry"
+) -> DataFrame:
+    """Merge registry assignments, tagged ``source``, deactivating only rows with that tag."""
+    return merge_assignments(target, registry_assignments(stage_registry, run_ts, source), run_ts, [source])
 
 
-def assign_predicted(stage_predictions: DataFrame, target: DataFrame, run_ts: datetime) -> DataFrame:
-    """Merge predicted assignments, deactivating only predicted rows."""
-    return merge_assignments(
-        target, predicted_assignments(stage_predictions, run_ts), run_ts, ["predicted"]
-    )
+def assign_predicted(
+    stage_predictions: DataFrame, target: DataFrame, run_ts: datetime, source: str = "predicted"
+) -> DataFrame:
+    """Merge predicted assignments, tagged ``source``, deactivating only rows with that tag."""
+    return merge_assignments(target, predicted_assignments(stage_predictions, run_ts, source), run_ts, [source])
 
 
-def assign_manual(stage_annotations: DataFrame, target: DataFrame, run_ts: datetime) -> DataFrame:
-    """Merge manual assignments, deactivating only manual rows."""
-    return merge_assignments(target, manual_assignments(stage_annotations, run_ts), run_ts, ["manual"])
+def assign_manual(
+    stage_annotations: DataFrame, target: DataFrame, run_ts: datetime, source: str = "manual"
+) -> DataFrame:
+    """Merge manual assignments, tagged ``source``, deactivating only rows with that tag."""
+    return merge_assignments(target, manual_assignments(stage_annotations, run_ts, source), run_ts, [source])
 
 
 def assign_all(

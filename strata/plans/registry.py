@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import utc_date, year_week_to_date
-from strata.operators.transforms import keep_first
+from strata.operators.transforms import keep_first, keep_latest
 from strata.plans.stage import code_triple_order, registry_dated
 
 _TRIPLE = ("main_code", "side_code_1", "side_code_2")
@@ -99,10 +99,7 @@ def registry_tie_conflicts(raw: DataFrame) -> DataFrame:
     """
     dated = registry_dated(raw).where(F.col("mutation_date").isNotNull())
     triples = dated.select("company_id", "branch_id", "mutation_date", *_TRIPLE).distinct()
-    w = Window.partitionBy("company_id", "branch_id")
-    latest = triples.withColumn("_max", F.max("mutation_date").over(w)).where(
-        F.col("mutation_date") == F.col("_max")
-    )
+    latest = keep_latest(triples, ["company_id", "branch_id"], "mutation_date")
     order_key = F.struct(
         *[x for c in _TRIPLE for x in (F.col(c).isNull().alias(f"{c}_null"), F.col(c))]
     )

@@ -25,13 +25,16 @@ def scan_csv(
 ) -> DataFrame:
     """Read delimited text under a declared schema, binding columns by position.
 
-    Malformed fields and empty fields read as NULL (permissive mode); outer white space is kept.
+    A quoted field may hold separators, and a quote written twice; a backslash is an ordinary
+    character. Malformed fields and empty fields read as NULL (permissive mode); outer white space
+    is kept.
     Files stay splittable unless ``multi_line`` is set for quoted fields holding line breaks.
     """
     return (
         spark.read.schema(schema)
         .option("header", header)
         .option("sep", sep)
+        .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
         .option("ignoreLeadingWhiteSpace", False)
@@ -117,7 +120,7 @@ def ensure_tables(
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the contents of the Parquet folder at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

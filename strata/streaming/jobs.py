@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import epoch_millis_to_date, split_slots, year_week_to_date
 from strata.plans import ods, quality, registry
 from strata.sources import schemas as S
-from strata.sources.io import empty_table
+from strata.sources.io import cast_to_schema, empty_table, write_and_read
 from strata.streaming.tables import ChangeLogTable
 
 PREDICTION_THRESHOLD_TEXT = "0.800000"
@@ -42,7 +42,7 @@ def read_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+        return reader.option("header", True).option("escape", '"').option("mode", "PERMISSIVE").csv(path)
     if fmt == "jsonl":
         return reader.option("mode", "PERMISSIVE").json(path)
     return reader.parquet(path)
@@ -135,20 +135,22 @@ def stream_manual_assignments(
     """Keep manual assignments current: after each micro-batch update the stage annotations,
     then merge manual assignments into the assignment table at the micro-batch's run time.
 
-    The first merge covers every manual row and writes the assignment table whole. Later ones
-    merge only the companies the micro-batch changed: their manual rows, read from the change
-    log (which is split into hash buckets of the company, so only the touched buckets are
-    opened), are the merge target, and only the merged rows are appended, so each batch reads,
-    shuffles and writes only what it changed.
+    The stream never changes rows of other sources, so its change log holds manual rows only and
+    the others join them when the table is read. The first merge covers every manual row. Later
+    ones merge only the companies the micro-batch changed: their manual rows, read from the log
+    (split into hash buckets of the company), are the merge target, and only the merged rows are
+    appended.
     """
+    is_manual = F.coalesce(F.col("source") == "manual", F.lit(False))
     stage_t = _stage_annotations_table(spark, work_dir)
     assign_t = ChangeLogTable(
         f"{work_dir}/assignments",
         ["code", "company_id", "source"],
-        lambda: assignments,
+        lambda: assignments.where(is_manual),
         bucket_key="company_id",
     )
 
+    # Each micro-batch is written first: several steps use it, and its state is then computed once.
     def apply(changed: DataFrame, batch_id: int) -> None:
         run_ts = clock()
         new_rows = _upsert_stage_annotations(stage_t, changed, batch_id)
@@ -160,15 +162,15 @@ def stream_manual_assignments(
             assign_t.write_snapshot(ods.assign_manual(staged, prev, run_ts), batch_id)
             return
         touched = changed.select("company_id")
-        target = assign_t.read(spark, before=batch_id, only=touched).where(F.col("source") == "manual")
+        target = assign_t.read(spark, before=batch_id, only=touched)
         assign_t.append_changes(ods.assign_manual(new_rows, target, run_ts), batch_id)
 
     stream = read_stream(spark, source, S.RAW_ANNOTATIONS, "jsonl", max_files_per_trigger)
     writer = annotation_best(stream).writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: apply(df, bid)
+        lambda df, bid: apply(write_and_read(df, f"{work_dir}/batches/{bid}"), bid)
     )
     _run(writer, f"{work_dir}/checkpoint")
-    return assign_t.read(spark)
+    return assign_t.read(spark).unionByName(cast_to_schema(assignments.where(~is_manual), S.ASSIGNMENTS))
 
 
 # ---------------------------------------------------------------- registry

@@ -95,7 +95,7 @@ class ChangeLogTable:
     def _write(self, out: DataFrame, kind: str, version: int) -> None:
         """Write one version folder, split into hash buckets of ``bucket_key`` if set."""
         if self.bucket_key:
-            out = out.withColumn(_BUCKET, self._bucket(self.bucket_key))
+            out = out.withColumn(_BUCKET, self._bucket(self.bucket_key)).repartition(_BUCKET)
             overwrite_table(out, self.location(kind, version), partition_by=[_BUCKET])
         else:
             overwrite_table(out, self.location(kind, version))
