@@ -5,7 +5,6 @@ from strata.functions.columns import (
     COMPANY_ID_PATTERN,
     PLACEHOLDER_COMPANY_ID,
     as_col,
-    days_between,
     epoch_millis_to_date,
     first_token,
     is_code,
@@ -24,7 +23,6 @@ __all__ = [
     "COMPANY_ID_PATTERN",
     "PLACEHOLDER_COMPANY_ID",
     "as_col",
-    "days_between",
     "epoch_millis_to_date",
     "first_token",
     "is_code",

@@ -102,10 +102,6 @@ def midnight_utc(d: str | Column) -> Column:
     return F.timestamp_micros(F.unix_date(as_col(d)).cast("long") * F.lit(MICROS_PER_DAY))
 
 
-def days_between(start: str | Column, end: str | Column) -> Column:
-    """Whole days from date ``start`` to date ``end``."""
-    return F.datediff(as_col(end), as_col(start))
-
 
 def is_code(c: str | Column) -> Column:
     """True when the text is 2 to 6 ASCII digits (untrimmed, so ``' 6201'`` fails)."""
@@ -115,9 +111,3 @@ def is_code(c: str | Column) -> Column:
 def is_company_id(c: str | Column) -> Column:
     """True when the text is exactly 40 lower-case hexadecimal characters."""
     return as_col(c).rlike(COMPANY_ID_PATTERN)
-
-
-def nulls_last_key(c: str | Column) -> list[Column]:
-    """Sort-key columns that order ``c`` ascending with NULLs last, for use inside a struct."""
-    x = as_col(c)
-    return [x.isNull(), x]

@@ -18,7 +18,7 @@ from strata.jobs.core import DEFAULT_RUN_TS, next_assignments, run_refresh
 from strata.plans import annotations as ann
 from strata.plans import approx, learning
 from strata.plans import predictions as pred
-from strata.plans import ods, quality, registry, reports, stage
+from strata.plans import ods, quality, recoding, registry, reports, stage
 from strata.sources import catalog
 from strata.sources.io import new_run_dir, write_and_read
 
@@ -42,6 +42,12 @@ def company_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.company_code_profile(_assignments(spark, data_dir))
 
 
+def trusted_company_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One code per company, from the source that proves most reliable, with its hit rate."""
+    profile = reports.company_code_profile(_assignments(spark, data_dir))
+    return recoding.trusted_codes(write_and_read(profile, f"{new_run_dir(spark, 'trusted-codes')}/profile"))
+
+
 def source_agreement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often registry, classifier and annotators agree on a company's primary code."""
     profile = reports.company_code_profile(_assignments(spark, data_dir))
@@ -167,7 +173,8 @@ def late_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branches_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's registry footprint and its rank by branch count."""
-    return registry.branches_per_company(_feed(spark, data_dir, "registry_mutations"))
+    footprint = registry.company_footprint(_feed(spark, data_dir, "registry_mutations"))
+    return registry.rank_by_branches(write_and_read(footprint, f"{new_run_dir(spark, 'branches')}/footprint"))
 
 
 def branch_code_divergence(spark: SparkSession, data_dir: str) -> DataFrame:

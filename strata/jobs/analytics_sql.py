@@ -14,6 +14,7 @@ from strata.jobs.core_sql import (
     _PREDICTIONS,
     _REGISTRY,
     ASSIGNMENTS_NEXT_CTES,
+    RUN_TS,
     _with,
 )
 
@@ -44,6 +45,27 @@ def _after_refresh(*ctes: str) -> str:
 COMPANY_CODE_PROFILE_SQL = _after_refresh(_PROFILE) + "\nSELECT * FROM profile"
 
 
+TRUSTED_COMPANY_CODE_SQL = _after_refresh(_PROFILE) + """,
+codes AS (
+  SELECT company_id, NULLIF(registry_primary, '') AS r, NULLIF(predicted_top, '') AS p,
+         NULLIF(manual_primary, '') AS m
+  FROM profile),
+cases AS (
+  SELECT *, CASE WHEN r = p THEN 'agree' WHEN r IS NOT NULL AND p IS NOT NULL THEN 'disagree'
+                 WHEN r IS NOT NULL THEN 'registry' WHEN p IS NOT NULL THEN 'predicted' END AS kind
+  FROM codes WHERE coalesce(r, p, m) IS NOT NULL),
+rates AS (
+  SELECT kind, avg(CAST(r = m AS INTEGER)) AS r_rate, avg(CAST(p = m AS INTEGER)) AS p_rate
+  FROM cases WHERE m IS NOT NULL GROUP BY kind)
+SELECT company_id,
+       CASE WHEN m IS NOT NULL THEN m WHEN kind = 'predicted' THEN p
+            WHEN kind = 'disagree' AND p_rate > r_rate THEN p ELSE r END AS code,
+       CASE WHEN m IS NOT NULL THEN 'manual' ELSE kind END AS basis,
+       CASE WHEN m IS NOT NULL THEN 1.0 WHEN kind = 'predicted' THEN p_rate
+            WHEN kind = 'disagree' THEN greatest(p_rate, r_rate) ELSE r_rate END AS confidence
+FROM cases LEFT JOIN rates USING (kind)"""
+
+
 def _outcome(a: str, b: str) -> str:
     return (
         f"CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL AND {a} = {b} THEN 'agree' "
@@ -218,6 +240,43 @@ changes AS (
 
 REGISTRY_CODE_CHANGES_SQL = _with(_STATES, _CHANGES) + "\nSELECT * FROM changes"
 
+_LEVEL_RANK = (
+    "coalesce(list_position(['primary', 'secondary', 'tertiary'], level),"
+    " TRY_CAST(level AS INTEGER), 2147483647)"
+)
+
+MIGRATE_EXPIRED_CODES_SQL = _after_refresh(_STATES, _CHANGES) + f""",
+listed AS (SELECT code, min(status) AS s FROM code_definitions
+           WHERE code IS NOT NULL AND status IS NOT NULL GROUP BY code),
+moves AS (
+  SELECT previous_code, new_code, count(*) AS branches
+  FROM (SELECT DISTINCT company_id, branch_id, previous_code, new_code FROM changes)
+  WHERE previous_code IN (SELECT code FROM listed WHERE s > 1)
+    AND new_code IN (SELECT code FROM listed WHERE s <= 1)
+  GROUP BY previous_code, new_code),
+successors AS (
+  SELECT * FROM moves
+  QUALIFY row_number() OVER (PARTITION BY previous_code ORDER BY branches DESC, new_code) = 1),
+a AS (
+  SELECT t.*, {_LEVEL_RANK} AS rank, CASE WHEN active THEN new_code END AS successor
+  FROM assignments_next t LEFT JOIN successors ON code = previous_code),
+arrived AS (SELECT successor, company_id, source, min(rank) AS rank, arg_min(level, rank) AS level
+            FROM a WHERE successor IS NOT NULL GROUP BY successor, company_id, source)
+SELECT a.code, a.company_id, a.branch_id, a.source,
+       CASE WHEN r.rank < a.rank OR (r.rank IS NOT NULL AND NOT a.active) THEN r.level
+            ELSE a.level END AS level,
+       CASE WHEN r.rank IS NOT NULL THEN TRUE WHEN a.successor IS NOT NULL THEN FALSE
+            ELSE a.active END AS active,
+       a.create_date,
+       CASE WHEN r.rank IS NOT NULL OR a.successor IS NOT NULL THEN {RUN_TS}
+            ELSE a.modify_date END AS modify_date
+FROM a LEFT JOIN arrived r ON a.code = r.successor
+  AND a.company_id IS NOT DISTINCT FROM r.company_id AND a.source IS NOT DISTINCT FROM r.source
+UNION ALL
+SELECT successor, company_id, NULL, source, level, TRUE, {RUN_TS}, {RUN_TS} FROM arrived r
+WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.code = r.successor
+  AND a.company_id IS NOT DISTINCT FROM r.company_id AND a.source IS NOT DISTINCT FROM r.source)"""
+
 REGISTRY_CODE_HISTORY_SQL = _with(_STATES) + """,
 s AS (SELECT *, lag(main_code) OVER w AS pm, lag(side_code_1) OVER w AS p1,
              lag(side_code_2) OVER w AS p2, row_number() OVER w AS n

@@ -7,7 +7,9 @@ Jobs that maintain a table write it to a fresh folder under the session's work f
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,11 @@ from pyspark.sql import functions as F
 from strata.functions.columns import midnight_utc, year_week_to_date
 from strata.operators.merge import merge_insert_deactivate
 from strata.plans import ods, refresh as rf, stage
+from strata.plans.recoding import code_successors, migrate_assignments
+from strata.plans.registry import registry_code_changes
 from strata.sources import catalog
 from strata.sources import schemas as S
+from strata.sources.feeds import FeedFile, ingest_raw
 from strata.sources.io import cast_to_schema, ensure_tables, new_run_dir, write_and_read, write_tables
 
 # The run time the maintained tables are stamped with unless a caller passes another.
@@ -172,6 +177,51 @@ def refresh_company_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_refresh(spark, data_dir)["assignments"]
 
 
+def refresh_from_files(
+    spark: SparkSession,
+    files: Mapping[str, FeedFile],
+    previous: Mapping[str, DataFrame],
+    out_dir: str,
+    run_ts: datetime = DEFAULT_RUN_TS,
+) -> rf.RunOutput:
+    """The whole run from delivered files: each is parsed once, into its raw table, and the stage
+    tables are built from the raw tables so written. ``files`` is keyed by raw table name."""
+    return rf.refresh_landed(spark, ingest_raw(spark, files, out_dir), previous, run_ts, out_dir)
+
+
+def query_tables_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh, register all thirteen tables for SQL, and describe them as found by name."""
+    names = rf.name_tables(spark, run_refresh(spark, data_dir, label="named"))
+    found = [
+        spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"),
+            F.lit(name.split("_")[0]).alias("layer"),
+            F.lit(",".join(spark.table(name).columns)).alias("column_names"),
+            "row_count",
+        )
+        for name in names
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
+def migrate_expired_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the assignments, then move companies from expired codes to their successors.
+
+    The list of successors is stored beside the new assignment table, for review.
+    """
+    run_dir = new_run_dir(spark, "migrate-codes")
+    changes = registry_code_changes(catalog.read_feed(spark, data_dir, "registry_mutations"))
+    successors = code_successors(catalog.read_feed(spark, data_dir, "code_definitions"), changes)
+    stored = write_tables(
+        {
+            "successors": (successors, f"{run_dir}/code_successors"),
+            "refreshed": (next_assignments(spark, data_dir), f"{run_dir}/refreshed_assignments"),
+        }
+    )
+    migrated = migrate_assignments(stored["refreshed"], stored["successors"], DEFAULT_RUN_TS)
+    return write_and_read(migrated, rf.table_location(run_dir, "assignments"))
+
+
 def assign_codes_unscoped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The original assignment order, each source's merge deactivating every absent row."""
     run_dir = new_run_dir(spark, "assign-unscoped")

@@ -8,11 +8,13 @@ versions x codes rows in any later window.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.transforms import keep_first
 from strata.plans.stage import PREDICTION_THRESHOLD, latest_annotations, select_predictions
 
 # Thresholds tried when sweeping or tuning the staging threshold: 0.50 to 0.95 by 0.05.
@@ -132,51 +134,54 @@ def predicted_vs_manual_accuracy(raw: DataFrame, raw_annotations: DataFrame) ->
     )
 
 
-def _grid():
-    """The threshold grid as an exploded column (a generator, not a join)."""
-    return F.explode(F.array(*[F.lit(t).cast("decimal(3,2)") for t in THRESHOLD_GRID]))
+def _code_maxima(raw: DataFrame) -> DataFrame:
+    """Highest probability per (company, version, code); NULL companies and codes are values."""
+    return (
+        raw.where(F.col("predictor_id").isNotNull())
+        .groupBy("dossier_id", "predictor_id", "sector_code")
+        .agg(F.max("probability").alias("best"))
+    )
+
+
+def _per_threshold(measures: Callable[[Column, int], dict[str, Column]]) -> Column:
+    """One row per threshold of the grid, with ``measures(threshold, its place)`` as columns."""
+    rows = []
+    for i, value in enumerate(THRESHOLD_GRID):
+        t = F.lit(value).cast("decimal(3,2)")
+        rows.append(F.struct(t.alias("threshold"), *[c.alias(n) for n, c in measures(t, i).items()]))
+    return F.inline(F.array(*rows))
+
+
+def _ratio(part: Column, whole: Column) -> Column:
+    return F.when(whole > 0, part / whole).cast("double")
 
 
 def threshold_sweep(raw: DataFrame, raw_annotations: DataFrame) -> DataFrame:
     """Coverage against precision for each threshold on the grid.
 
-    The stage selection is rerun for every threshold at once: rows reduced to (company,
-    version, code), the grid exploded beside them (ten rows per reduced row, no join), the
-    newest version per (threshold, company) picked by a window.
+    At a threshold, staging takes a company's newest version with a row that reaches it. The
+    annotators' code is among the staged ones exactly if the newest version that gives *that code*
+    such a row is the same. Both are maxima per company, so one aggregation serves all thresholds.
     """
-    reduced = (
-        raw.where(F.col("predictor_id").isNotNull() & F.col("probability").isNotNull())
-        .groupBy("dossier_id", "predictor_id", "sector_code")
-        .agg(F.max("probability").alias("best"))
-    )
-    per_t = reduced.withColumn("threshold", _grid()).where(F.col("best") >= F.col("threshold"))
-    newest = F.max("predictor_id").over(Window.partitionBy("threshold", "dossier_id"))
-    staged = per_t.withColumn("_newest", newest).where(F.col("predictor_id") == F.col("_newest"))
     t = truth(raw_annotations)
-    per_company = (
-        staged.join(t, staged["dossier_id"] == t["company_id"], "left")
-        .groupBy("threshold", "dossier_id")
-        .agg(
-            F.max(F.col("company_id").isNotNull()).alias("has_truth"),
-            F.max(F.col("sector_code") == F.col("truth")).alias("hit"),
-        )
-    )
-    stats = per_company.groupBy("threshold").agg(
-        F.count("dossier_id").alias("companies"),
-        F.count(F.when(F.col("dossier_id").isNotNull() & F.col("has_truth"), 1)).alias("with_truth"),
-        F.count(F.when(F.col("dossier_id").isNotNull() & F.coalesce("hit", F.lit(False)), 1)).alias("hits"),
-    )
-    grid = raw.sparkSession.createDataFrame([(t,) for t in THRESHOLD_GRID], "threshold decimal(3,2)")
-    out = grid.join(stats, "threshold", "left").select(
-        "threshold",
-        F.coalesce("companies", F.lit(0)).cast("long").alias("companies"),
-        F.coalesce("with_truth", F.lit(0)).cast("long").alias("with_truth"),
-        F.coalesce("hits", F.lit(0)).cast("long").alias("hits"),
-    )
-    return out.withColumn(
-        "precision",
-        F.when(F.col("with_truth") > 0, F.col("hits") / F.col("with_truth")).cast("double"),
-    )
+    maxima = _code_maxima(raw.where(F.col("dossier_id").isNotNull()))
+    rows = maxima.join(t, maxima["dossier_id"] == t["company_id"], "left")
+    version, right = F.col("predictor_id"), F.col("sector_code") == F.col("truth")
+    newest = []
+    for i, value in enumerate(THRESHOLD_GRID):
+        reached = F.col("best") >= F.lit(value)
+        newest.append(F.max(F.when(reached, version)).alias(f"staged_{i}"))
+        newest.append(F.max(F.when(reached & right, version)).alias(f"right_{i}"))
+    companies = rows.groupBy("dossier_id").agg(F.max(F.col("company_id").isNotNull()).alias("has_truth"), *newest)
+    counts = []
+    for i in range(len(THRESHOLD_GRID)):
+        staged = F.col(f"staged_{i}")
+        counts.append(F.count(staged).alias(f"companies_{i}"))
+        counts.append(F.count(F.when(F.col("has_truth"), staged)).alias(f"with_truth_{i}"))
+        counts.append(F.count(F.when(staged == F.col(f"right_{i}"), 1)).alias(f"hits_{i}"))
+    names = ("companies", "with_truth", "hits")
+    out = companies.agg(*counts).select(_per_threshold(lambda t, i: {n: F.col(f"{n}_{i}") for n in names}))
+    return out.withColumn("precision", _ratio(F.col("hits"), F.col("with_truth")))
 
 
 def tune_threshold_per_version(raw: DataFrame, raw_annotations: DataFrame) -> DataFrame:
@@ -184,56 +189,34 @@ def tune_threshold_per_version(raw: DataFrame, raw_annotations: DataFrame) -> Da
 
     Suggested pairs are distinct (company, code) of the version at or above the threshold,
     over labelled companies; recall divides by the labelled companies the version scored.
+    Predictions are reduced to one row per pair first and counted for all thresholds at once.
     """
     labels = truth(raw_annotations).where(F.col("company_id").isNotNull())
-    rows = raw.where(F.col("predictor_id").isNotNull()).join(
-        labels, raw["dossier_id"] == labels["company_id"]
-    )
-    scored = rows.groupBy("predictor_id").agg(F.countDistinct("dossier_id").alias("scored"))
-    pairs = (
-        rows.where(F.col("sector_code").isNotNull() & F.col("probability").isNotNull())
-        .groupBy("predictor_id", "dossier_id", "sector_code")
-        .agg(F.max("probability").alias("best"), F.max(F.col("sector_code") == F.col("truth")).alias("tp"))
-    )
-    per_t = (
-        pairs.withColumn("threshold", _grid())
-        .where(F.col("best") >= F.col("threshold"))
-        .groupBy("predictor_id", "threshold")
-        .agg(F.count(F.lit(1)).alias("pairs"), F.count(F.when(F.col("tp"), 1)).alias("tp"))
+    maxima = _code_maxima(raw)
+    rows = maxima.join(labels, maxima["dossier_id"] == labels["company_id"], "left")
+    suggested = F.col("company_id").isNotNull() & F.col("sector_code").isNotNull()
+    counts = []
+    for i, value in enumerate(THRESHOLD_GRID):
+        pair = suggested & (F.col("best") >= F.lit(value))
+        counts.append(F.count(F.when(pair, 1)).alias(f"pairs_{i}"))
+        counts.append(F.count(F.when(pair & (F.col("sector_code") == F.col("truth")), 1)).alias(f"tp_{i}"))
+    versions = rows.groupBy("predictor_id", "company_id").agg(*counts).groupBy("predictor_id").agg(
+        F.count("company_id").alias("scored"),
+        *[F.sum(f"{n}_{i}").alias(f"{n}_{i}") for i in range(len(THRESHOLD_GRID)) for n in ("pairs", "tp")],
     )
-    versions = (
-        raw.where(F.col("predictor_id").isNotNull())
-        .select("predictor_id")
-        .distinct()
-        .join(scored, "predictor_id", "left")
-        .withColumn("threshold", _grid())
-    )
-    full = versions.join(per_t, ["predictor_id", "threshold"], "left").select(
-        "predictor_id",
-        "threshold",
-        F.coalesce("scored", F.lit(0)).alias("scored"),
-        F.coalesce("pairs", F.lit(0)).alias("pairs"),
-        F.coalesce("tp", F.lit(0)).alias("tp"),
+    tried = versions.select(
+        "predictor_id", "scored", _per_threshold(lambda t, i: {n: F.col(f"{n}_{i}") for n in ("pairs", "tp")})
     )
-    p = F.when(F.col("pairs") > 0, F.col("tp") / F.col("pairs")).otherwise(F.lit(0.0))
-    r = F.when(F.col("scored") > 0, F.col("tp") / F.col("scored")).otherwise(F.lit(0.0))
-    scoredf = full.withColumns({"precision": p.cast("double"), "recall": r.cast("double")})
-    f1 = F.when(
-        F.col("tp") > 0,
-        2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall")),
-    ).otherwise(F.lit(0.0))
-    scoredf = scoredf.withColumn("f1", f1.cast("double"))
-    w = Window.partitionBy("predictor_id").orderBy(F.col("f1").desc(), F.col("threshold").desc())
-    return (
-        scoredf.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .select(
-            "predictor_id",
-            F.col("threshold").alias("best_threshold"),
-            "precision",
-            "recall",
-            "f1",
-        )
+    p, r, zero = F.col("precision"), F.col("recall"), F.lit(0.0)
+    tried = tried.withColumns(
+        {
+            "precision": F.coalesce(_ratio(F.col("tp"), F.col("pairs")), zero),
+            "recall": F.coalesce(_ratio(F.col("tp"), F.col("scored")), zero),
+        }
+    ).withColumn("f1", F.when(F.col("tp") > 0, 2 * p * r / (p + r)).otherwise(zero))
+    order = [F.col("f1").desc(), F.col("threshold").desc()]
+    return keep_first(tried, ["predictor_id"], order).select(
+        "predictor_id", F.col("threshold").alias("best_threshold"), "precision", "recall", "f1"
     )
 
 

@@ -255,10 +255,6 @@ def stage_merge_preview(
     return reduce(DataFrame.unionByName, parts)
 
 
-def annotation_days(raw: DataFrame) -> DataFrame:
-    """Annotations with their UTC day (helper for checks over time)."""
-    return raw.withColumn("day", epoch_millis_to_date("last_modified_date"))
-
 
 def definition_text_changes(
     raw_definitions: DataFrame, prior_definitions: DataFrame, run_date: date | datetime

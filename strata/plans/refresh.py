@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import ods, stage
 from strata.sources import schemas as S
-from strata.sources.io import cast_to_schema, write_tables
+from strata.sources.io import cast_to_schema, name_table, write_tables
 
 LAYERS = ("raw", "stage", "ods")
 
@@ -43,11 +43,6 @@ def table_location(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{S.LAYER_OF[name]}/{name}"
 
 
-def read_run(spark: SparkSession, out_dir: str, names=None) -> RunOutput:
-    """Open the tables of a finished run."""
-    names = names or list(S.ALL_TABLES)
-    return RunOutput(out_dir, {n: spark.read.parquet(table_location(out_dir, n)) for n in names})
-
 
 def raw_frames(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The four raw tables: the feeds as delivered (every row, repeats included), typed."""
@@ -160,6 +155,38 @@ def refresh(
     return RunOutput(out_dir, written)
 
 
+def refresh_landed(
+    spark: SparkSession,
+    raw: Mapping[str, DataFrame],
+    previous: Mapping[str, DataFrame],
+    run_ts: datetime,
+    out_dir: str,
+) -> RunOutput:
+    """The stage and operational layers of a run whose four raw tables are stored already."""
+    written = dict(raw)
+    for build in (
+        lambda: build_stage(raw, previous, run_ts),
+        lambda: build_ods(spark, written, previous, run_ts),
+    ):
+        written.update(write_tables({name: (df, table_location(out_dir, name)) for name, df in build().items()}))
+    return RunOutput(out_dir, written)
+
+
+def table_name(table: str) -> str:
+    """The name under which SQL finds a run's table: its layer first, e.g. ``ods_assignments``."""
+    if table == "stage_annotations":
+        return "stage_manual"
+    layer = S.LAYER_OF[table]
+    return table if table.startswith(f"{layer}_") else f"{layer}_{table}"
+
+
+def name_tables(spark: SparkSession, run: RunOutput) -> list[str]:
+    """Register a run's tables for SQL; names of an earlier run then show this one. Returns them."""
+    for table in run.tables:
+        name_table(spark, table_name(table), table_location(run.out_dir, table))
+    return [table_name(table) for table in run.tables]
+
+
 def previous_from_run(run: RunOutput) -> dict[str, DataFrame]:
     """A finished run's maintained tables, as the previous state of the next run."""
     return {name: run[name] for name in S.ALL_TABLES if name not in S.RAW_TABLES}

@@ -181,9 +181,9 @@ def dense_rank_desc(df: DataFrame, value: str, alias: str) -> DataFrame:
     return df.join(ranked, df[value].eqNullSafe(ranked["_v"]), "left").drop("_v")
 
 
-def branches_per_company(raw: DataFrame) -> DataFrame:
-    """Each company's branches, mutations, date span and rank by branch count."""
-    prof = (
+def company_footprint(raw: DataFrame) -> DataFrame:
+    """Each company's branches, mutations and date span."""
+    return (
         raw.where(F.col("company_id").isNotNull())
         .withColumn("_d", year_week_to_date("mutation_year", "mutation_week"))
         .groupBy("company_id")
@@ -194,7 +194,11 @@ def branches_per_company(raw: DataFrame) -> DataFrame:
             F.max("_d").alias("last_date"),
         )
     )
-    return dense_rank_desc(prof, "branches", "branch_rank").select(
+
+
+def rank_by_branches(footprint: DataFrame) -> DataFrame:
+    """Company footprints ranked by branch count. They are read twice, so pass a stored table."""
+    return dense_rank_desc(footprint, "branches", "branch_rank").select(
         "company_id", "branches", "mutations", "first_date", "last_date", "branch_rank"
     )
 

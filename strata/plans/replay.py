@@ -152,7 +152,7 @@ def backfill_assignment_snapshots(raw_registry: DataFrame) -> DataFrame:
 
     Status changes per (company, code) are summed per date, then accumulated over the run
     dates with a window over the dates themselves (one row per date, bounded by the feed's
-    time span).
+    time span). ``run_date`` is the day of the run, seven days after the mutation date it loads.
     """
     was_active = F.col("_prev").isNotNull()
     is_active = F.col("_best").isNotNull()
@@ -181,7 +181,7 @@ def backfill_assignment_snapshots(raw_registry: DataFrame) -> DataFrame:
         }
     )
     return totals.select(
-        F.col("d").alias("run_date"),
+        F.date_add("d", REPLAY_LAG_DAYS).alias("run_date"),
         "active",
         (F.col("_seen") - F.col("active")).alias("inactive"),
         F.col("_changed").cast("long").alias("changed"),

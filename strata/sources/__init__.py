@@ -10,7 +10,6 @@ from strata.sources.io import (
     overwrite_table,
     scan_csv,
     scan_jsonl,
-    scan_table,
     seed_if_empty,
     table_exists,
     work_dir,
@@ -27,7 +26,6 @@ __all__ = [
     "overwrite_table",
     "scan_csv",
     "scan_jsonl",
-    "scan_table",
     "seed_if_empty",
     "table_exists",
     "work_dir",

@@ -66,12 +66,3 @@ def read_previous(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     for name in ("stage_predictions", "stage_annotations", "languages"):
         prev[name] = empty_table(spark, S.ALL_TABLES[name])
     return prev
-
-
-def empty_previous(spark: SparkSession) -> dict[str, DataFrame]:
-    """Empty previous state for a first load."""
-    return {
-        name: empty_table(spark, schema)
-        for name, schema in S.ALL_TABLES.items()
-        if name not in S.RAW_TABLES
-    }

@@ -56,12 +56,6 @@ def scan_jsonl(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.json(path)
 
 
-def scan_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a stored Parquet table in full (column pruning and filters still push down)."""
-    df = spark.read.parquet(path)
-    return cast_to_schema(df, schema) if schema is not None else df
-
-
 def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name, in its order, cast to its types.
 
@@ -97,10 +91,25 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Create an empty typed table at ``path`` unless one exists; return the table."""
+def name_table(spark: SparkSession, name: str, path: str) -> None:
+    """Let SQL query the Parquet table at ``path`` as ``name`` (optionally ``database.name``).
+
+    The name is a view in the session's catalog. One that exists already shows the new table from
+    then on; its old files stay where they are.
+    """
+    quoted = ".".join(f"`{part}`" for part in name.split("."))
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT * FROM parquet.`{path}`")
+
+
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType, name: str | None = None) -> DataFrame:
+    """Create an empty typed table at ``path`` unless one exists; return the table.
+
+    With ``name``, SQL can query it under that name.
+    """
     if not table_exists(spark, path):
         overwrite_table(empty_table(spark, schema), path)
+    if name:
+        name_table(spark, name, path)
     return spark.read.parquet(path)
 
 
@@ -118,12 +127,17 @@ def ensure_tables(
         return {name: f.result() for name, f in futures.items()}
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the contents of the Parquet folder at ``path`` with ``df``."""
+def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), name: str | None = None) -> None:
+    """Replace the contents of the Parquet folder at ``path`` with ``df``.
+
+    With ``name``, SQL can query it under that name.
+    """
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if name:
+        name_table(df.sparkSession, name, path)
 
 
 def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

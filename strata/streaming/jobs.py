@@ -259,8 +259,9 @@ def stream_delivery_week_counts(
     """Rows and distinct branches per seven-day delivery window, updated as rows arrive.
 
     No watermark: late rows still count. The state store keeps counts per (window, branch);
-    each micro-batch appends the changed pairs to a change log from which the window totals
-    are read, so the distinct branch count stays exact.
+    each micro-batch appends the changed pairs to a change log, adds up the windows it touched
+    and writes their current counts to ``<work_dir>/window_counts``, where a monitor finds them
+    while the stream runs. Distinct branch counts are exact.
     """
     schema = "window_start timestamp, window_end timestamp, branch_id string, rows bigint"
     pairs = ChangeLogTable(
@@ -269,8 +270,21 @@ def stream_delivery_week_counts(
         lambda: spark.createDataFrame([], schema),
     )
 
+    counts = ChangeLogTable(
+        f"{work_dir}/window_counts",
+        ["window_start"],
+        lambda: spark.createDataFrame(
+            [], "window_start timestamp, window_end timestamp, rows bigint, branches bigint"
+        ),
+    )
+
     def apply(changed: DataFrame, batch_id: int) -> None:
         pairs.append_changes(changed, batch_id)
+        touched = pairs.read(spark, before=batch_id + 1, only=changed.select("window_start"))
+        totals = touched.groupBy("window_start", "window_end").agg(
+            F.sum("rows").alias("rows"), F.count("branch_id").alias("branches")
+        )
+        counts.append_changes(totals, batch_id)
 
     stream = read_stream(spark, source, S.RAW_REGISTRY, "parquet", max_files_per_trigger)
     agg = (
@@ -283,13 +297,11 @@ def stream_delivery_week_counts(
             "rows",
         )
     )
-    writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, bid: apply(df, bid))
-    _run(writer, f"{work_dir}/checkpoint")
-    return (
-        pairs.read(spark)
-        .groupBy("window_start", "window_end")
-        .agg(F.sum("rows").alias("rows"), F.count("branch_id").alias("branches"))
+    writer = agg.writeStream.outputMode("update").foreachBatch(
+        lambda df, bid: apply(write_and_read(df, f"{work_dir}/batches/{bid}"), bid)
     )
+    _run(writer, f"{work_dir}/checkpoint")
+    return counts.read(spark)
 
 
 # ---------------------------------------------------------------- stateless routing

@@ -10,8 +10,6 @@ import duckdb
 
 from strata.sources.catalog import INPUT_TABLES
 
-_EXTRA_TABLES = ("customer", "orders", "lineitem", "part")
-
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every input table of ``data_dir`` registered as a view."""

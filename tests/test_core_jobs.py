@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from strata.jobs import core, core_sql
+from strata.jobs import analytics_sql, core, core_sql
 from tests.support import assert_same
 
 CASES = [
@@ -21,6 +21,7 @@ CASES = [
     (core.refresh_company_codes, core_sql.REFRESH_COMPANY_CODES_SQL),
     (core.assign_codes_unscoped, core_sql.ASSIGN_CODES_UNSCOPED_SQL),
     (core.organizations_absent_from_feed, core_sql.ORGANIZATIONS_ABSENT_FROM_FEED_SQL),
+    (core.migrate_expired_codes, analytics_sql.MIGRATE_EXPIRED_CODES_SQL),
     (core.initial_load_company_codes, core_sql.INITIAL_LOAD_COMPANY_CODES_SQL),
 ]
 

@@ -54,7 +54,7 @@ def _literal_replay(spark, raw):
         now = {(r.code, r.company_id): (r.active, r.level) for r in assign.collect()}
         changed = sum(1 for k, v in now.items() if previous.get(k) != v)
         active = sum(1 for v in now.values() if v[0])
-        snapshots.append((d, active, len(now) - active, changed))
+        snapshots.append((d + timedelta(days=7), active, len(now) - active, changed))
         states.append((d, now))
         previous = now
     return orgs, snapshots, states
