@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import replay
+from strata.plans import history, replay
 from strata.sources import catalog
 
 
@@ -27,3 +27,15 @@ def registry_assignment_history(spark: SparkSession, data_dir: str) -> DataFrame
     return replay.registry_assignment_history(
         catalog.read_feed(spark, data_dir, "registry_mutations")
     )
+
+
+def assignment_history_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which codes each company had, by registry, classifier and annotators, and for how long.
+
+    ``prediction_deliveries`` of the data folder holds the classifier's results by delivery day.
+    """
+    return history.assignment_history(
+        catalog.read_feed(spark, data_dir, "registry_mutations"),
+        catalog.read_input(spark, data_dir, "prediction_deliveries"),
+        catalog.read_feed(spark, data_dir, "manual_annotations"),
+    )

@@ -135,16 +135,10 @@ def stage_predictions(
     return merge_sync(target, select_predictions(raw, run_date, threshold), ["company_id", "code"])
 
 
-def latest_annotations(raw: DataFrame) -> DataFrame:
-    """Each company's annotation from its latest day, split into three code slots.
-
-    Per company (exact text, NULL a key value) only the latest UTC day counts. Among that day's
-    rows, one with a non-empty primary code is preferred, then the greatest milliseconds, then
-    the least code list. If even the preferred row has an empty primary, the whole day is empty
-    and the company gets no row: earlier days never stand in. One ``row_number() = 1`` pass.
-    """
+def dated_annotations(raw: DataFrame) -> DataFrame:
+    """Annotations with their UTC day and code slots; rows without a date are dropped."""
     primary, secondary, tertiary = split_slots("code_list")
-    rows = raw.select(
+    return raw.select(
         "company_id",
         "last_modified_date",
         "code_list",
@@ -153,17 +147,23 @@ def latest_annotations(raw: DataFrame) -> DataFrame:
         secondary.alias("code_secondary"),
         tertiary.alias("code_tertiary"),
     ).where(F.col("day").isNotNull())
+
+
+def annotation_order() -> list:
+    """Which annotation of a day counts: one with a primary code, the latest, the least list."""
     empty = F.coalesce(text_length("code_primary") < 1, F.lit(True))
-    best = keep_first(
-        rows,
-        ["company_id"],
-        [
-            F.col("day").desc(),
-            empty.asc(),
-            F.col("last_modified_date").desc(),
-            F.col("code_list").asc_nulls_last(),
-        ],
-    )
+    return [empty.asc(), F.col("last_modified_date").desc(), F.col("code_list").asc_nulls_last()]
+
+
+def latest_annotations(raw: DataFrame) -> DataFrame:
+    """Each company's annotation from its latest day, split into three code slots.
+
+    Per company (exact text, NULL a key value) only the latest UTC day counts. Among that day's
+    rows, one with a non-empty primary code is preferred, then the greatest milliseconds, then
+    the least code list. If even the preferred row has an empty primary, the whole day is empty
+    and the company gets no row: earlier days never stand in. One ``row_number() = 1`` pass.
+    """
+    best = keep_first(dated_annotations(raw), ["company_id"], [F.col("day").desc(), *annotation_order()])
     return filter_nonempty(best, "code_primary").select(
         "company_id",
         F.col("day").alias("last_modified_date"),
