@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 
 import numpy as np
@@ -11,6 +12,7 @@ from strata.jobs import analytics
 from strata.jobs.core import DEFAULT_RUN_TS
 from strata.plans import learning
 from strata.sources.catalog import read_feed
+from tests.conftest import data_root
 from tests.support import duck
 
 
@@ -74,10 +76,11 @@ def test_calibration_matches_brute_force(spark, odd_dir):
         assert 0.0 <= r.calibrated <= 1.0
 
 
-def test_suggestions_beat_single_sources_on_held_out_companies(spark, small_dir):
-    reg = read_feed(spark, small_dir, "registry_mutations")
-    pred = read_feed(spark, small_dir, "code_predictions")
-    ann = read_feed(spark, small_dir, "manual_annotations")
+def test_suggestions_beat_single_sources_on_held_out_companies(spark):
+    data_dir = os.path.join(data_root(), "sf0.1")  # over a thousand held-out companies
+    reg = read_feed(spark, data_dir, "registry_mutations")
+    pred = read_feed(spark, data_dir, "code_predictions")
+    ann = read_feed(spark, data_dir, "manual_annotations")
     cands = learning.candidate_features(reg, pred, DEFAULT_RUN_TS).cache()
     labelled = learning.labelled_candidates(cands, ann)
     held_out = F.pmod(F.xxhash64("company_id"), F.lit(5)) == 0
@@ -98,6 +101,5 @@ def test_suggestions_beat_single_sources_on_held_out_companies(spark, small_dir)
         return j.where(F.col("pick") == F.col("truth")).count()
 
     assert total > 0
-    print("held-out", total, hits, baseline("reg_primary"), baseline("pred_rank_1"))
-    assert hits >= max(baseline("reg_primary"), baseline("pred_rank_1")) * 0.95
+    assert hits > max(baseline("reg_primary"), baseline("pred_rank_1"))
     cands.unpersist()

@@ -128,3 +128,23 @@ def test_replaying_the_same_batch_changes_nothing(spark, odd_dir, tmp_path):
         [(raw, run_ts), (raw, run_ts)], prev["stage_registry"], prev["assignments"], str(tmp_path / "twice")
     )
     assert _rows(once) == _rows(twice)
+
+
+def test_an_old_batch_delivered_again_wins(spark, tmp_path):
+    """Early, late and early batch again: the last delivery decides, whatever its date.
+
+    Branches it lacks stay staged, so their assignments are confirmed at its run time.
+    """
+    early = spark.createDataFrame([(2020, 1, "a", "1", "01", None, None, None)], S.RAW_REGISTRY)
+    late = spark.createDataFrame(
+        [(2021, 1, "a", "1", "02", None, None, None), (2021, 1, "b", "2", "03", None, None, None)], S.RAW_REGISTRY
+    )
+    runs = [datetime(2025, 1, day, tzinfo=timezone.utc) for day in (1, 2, 3)]
+    after = replay.replay_registry_batches(
+        list(zip((early, late, early), runs)),
+        spark.createDataFrame([], S.STAGE_REGISTRY), spark.createDataFrame([], S.ASSIGNMENTS), str(tmp_path / "runs"),
+    )
+    found = after.select("code", "company_id", "active", F.day("create_date"), F.day("modify_date"))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("01", "a", True, 1, 3), ("02", "a", False, 2, 3), ("03", "b", True, 2, 3)
+    ]
