@@ -166,7 +166,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     pairs = write_and_read(
         candidate_pairs(texts.select(F.col("copy_of").alias("doc_id"), "sketch")), new_run_dir(spark, "pairs")
     )
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Written first: Spark then knows how few ids there are and need not move all texts to find theirs.
+    involved = write_and_read(
+        pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), new_run_dir(spark, "compared-ids")
+    )
     compared = write_and_read(
         worded.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), new_run_dir(spark, "compared-texts")
     )
