@@ -6,10 +6,12 @@ documents agree on such a pair only if both shingles are shared and follow each
 which makes the sketch sensitive to edits and moves, not just to the vocabulary.
 
 Equal texts are one class from the start, so only distinct texts are compared. In each bucket of an
-equal sketch value every text is paired with the smallest and the largest document id only; the
+equal sketch value every text is first paired with the smallest and the largest document id only; the
 number of pairs stays linear in the size of the bucket. Pairs are then checked on their texts.
 Texts are checked against their likeliest partner first; of all other pairs only those that are
-still in different classes need a check.
+still in different classes need a check. Buckets that then still hold several classes are compared in
+whole, block against block, so every two texts that share enough sketch values end up in one class or
+have been compared.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ SIMILARITY = 0.8
 SKETCHES = 16
 #: Sketch values two texts must share. At similarity 0.8 fewer than 3 of 16 occur once in 30,000 pairs.
 SHARED_SKETCHES = 3
+#: Text per block where a bucket is compared in whole; a task holds two blocks.
+BLOCK_BYTES = 8_000_000
 
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -147,6 +151,97 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
     return pairs.select("a", "b", shared.alias("shared")).where(F.col("shared") >= SHARED_SKETCHES)
 
 
+def _open_buckets(sketches: DataFrame, roots: DataFrame) -> DataFrame:
+    """Where texts (``doc_id``, ``sketch``) of different classes may still have to meet: ``value``, ``doc_id``, ``root``.
+
+    In a bucket of up to three texts all have been paired already. Two texts that share enough values
+    also share one that is not among the last of either, in any order common to all texts; the last
+    ones, which are the largest buckets, are therefore left out.
+    """
+    rooted = sketches.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    values = rooted.select("doc_id", F.coalesce("root", "doc_id").alias("root"), F.explode("sketch").alias("value"))
+    buckets = values.groupBy("value").agg(F.count("root").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    members = values.join(buckets.where("n > 3 and low < high").select("value", "n"), "value")
+    held = members.groupBy("doc_id", "root").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("held"))
+    held = held.where(F.size("held") >= SHARED_SKETCHES)
+    firsts = F.slice("held", 1, F.size("held") - (SHARED_SKETCHES - 1))
+    return held.select(F.explode(firsts["value"]).alias("value"), "doc_id", "root")
+
+
+def _deal_blocks(members: DataFrame) -> DataFrame:
+    """Give each text (``value``, ``doc_id``, ``root``, ``size``) a row for every block it has to meet.
+
+    A class larger than a block has blocks of its own, which need not meet each other; all other
+    classes of a bucket share blocks. Rows with equal ``value``, ``left`` and ``right`` belong in one task.
+    """
+    classes = members.groupBy("value", "root").agg(F.sum("size").alias("size"))
+    large = F.col("size") > BLOCK_BYTES
+    pools = classes.groupBy("value").agg(F.sum(F.when(~large, F.col("size"))).alias("pooled"))
+    classes = classes.join(pools, "value").select(
+        "value", "root", F.when(large, F.col("root")).alias("own"),
+        F.ceil(F.when(large, F.col("size")).otherwise(F.col("pooled")) / BLOCK_BYTES).alias("parts"),
+    )
+    blocks = classes.select("value", "own", "parts").distinct().select(
+        "value", F.explode(F.expr("transform(sequence(0L, parts - 1), part -> struct(own, part))")).alias("other")
+    )
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part")
+    placed = members.join(classes, ["value", "root"]).select("value", "doc_id", "root", F.struct("own", part).alias("block"))
+    return placed.join(blocks, "value").where("coalesce(block.own <> other.own, true)").select(
+        "value", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
+        "doc_id", "root", (F.col("block") <= F.col("other")).alias("is_left"),
+    )
+
+
+def _link_classes(block: pa.Table) -> pa.Table:
+    """Similar texts of different classes in two blocks, or in one; each link joins two classes."""
+    block = block.combine_chunks()
+    ids, texts = block.column("doc_id").to_pylist(), texts_of(block)
+    sketches = np.array(block.column("sketch").to_pylist(), dtype=np.int64)
+    classes = np.unique(block.column("root").to_numpy(), return_inverse=True)[1]
+    is_left = np.array(block.column("is_left").to_pylist(), dtype=bool)
+    parts = [labelled_shingles(texts[a:b]) for a, b in slices(texts)]
+    counts = np.concatenate([np.diff(begins) for _, begins in parts])
+    begins = np.cumsum(counts) - counts
+    numbers = np.unique(np.concatenate([shingles for shingles, _ in parts]), return_inverse=True)[1]
+    marked = np.zeros(len(numbers), dtype=np.int32)
+    links = []
+    for i in range(len(texts) - 1):
+        apart = classes[i + 1 :] != classes[i]
+        if not is_left.all():
+            apart &= is_left[i + 1 :] != is_left[i]
+        others = i + 1 + np.flatnonzero(apart)
+        others = others[(sketches[others] == sketches[i]).sum(axis=1) >= SHARED_SKETCHES]
+        if not len(others):
+            continue
+        own = numbers[begins[i] : begins[i] + counts[i]]
+        marked[own] = 1
+        lengths = counts[others]
+        firsts = np.cumsum(lengths) - lengths
+        places = np.repeat(begins[others] - firsts, lengths) + np.arange(lengths.sum())
+        matched = np.add.reduceat(marked[numbers[places]], firsts)
+        marked[own] = 0
+        # Shared shingles in any order bound those in order from above.
+        for j in others[matched / (counts[i] + lengths - matched) >= SIMILARITY]:
+            if classes[j] != classes[i] and similarity(texts[i], texts[j]) >= SIMILARITY:
+                links.append((ids[i], ids[j]))
+                classes[classes == classes[j]] = classes[i]
+    return pa.table({side: pa.array([link[k] for link in links], pa.int64()) for k, side in enumerate("ab")})
+
+
+def _compare_buckets(sketches: DataFrame, roots: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between classes that pairs with the ends of a bucket have left apart."""
+    spark = docs.sparkSession
+    members = write_and_read(_open_buckets(sketches, roots), new_run_dir(spark, "open-buckets"))
+    ids = write_and_read(members.select("doc_id").distinct(), new_run_dir(spark, "open-ids"))
+    texts = docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = texts.join(sketches.join(ids, "doc_id", "left_semi"), "doc_id")
+    texts = write_and_read(texts.select("doc_id", "text", "sketch"), new_run_dir(spark, "open-texts"))
+    sizes = texts.select("doc_id", F.octet_length("text").cast("long").alias("size"))
+    dealt = _deal_blocks(members.join(sizes, "doc_id")).join(texts, "doc_id")
+    links = dealt.groupBy("value", "left", "right").applyInArrow(_link_classes, "a long, b long")
+    return write_and_read(links, new_run_dir(spark, "bucket-links"))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """Group documents (``doc_id``, ``text``) that are near copies of each other.
 
@@ -163,9 +258,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         worded.mapInArrow(_sketch, "doc_id long, content binary, sketch array<long>"), new_run_dir(spark, "sketches")
     )
     texts = sketched.groupBy("content").agg(F.min("doc_id").alias("copy_of"), F.min("sketch").alias("sketch"))
-    pairs = write_and_read(
-        candidate_pairs(texts.select(F.col("copy_of").alias("doc_id"), "sketch")), new_run_dir(spark, "pairs")
-    )
+    sketches = texts.select(F.col("copy_of").alias("doc_id"), "sketch")
+    pairs = write_and_read(candidate_pairs(sketches), new_run_dir(spark, "pairs"))
     # Written first: Spark then knows how few ids there are and need not move all texts to find theirs.
     involved = write_and_read(
         pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), new_run_dir(spark, "compared-ids")
@@ -183,7 +277,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         root = roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
         rest = rest.join(root, side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
     more = _check_pairs(rest.where("root_a <> root_b"), compared)
-    roots = connected_components(found.unionByName(more))
+    found = found.unionByName(more)
+    links = _compare_buckets(sketches, connected_components(found), worded)
+    roots = connected_components(found.unionByName(links))
 
     classes = texts.join(roots, texts["copy_of"] == roots["node"], "left").select(
         "content", "copy_of", F.coalesce("root", "copy_of").alias("class_id")

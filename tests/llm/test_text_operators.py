@@ -137,6 +137,22 @@ def test_near_copies_share_a_class(docs):
     assert {i: r.class_id for i, r in by_id(near_duplicates.near_duplicate_classes(docs)).items()} == root
 
 
+@pytest.mark.parametrize("block_bytes, largest", [(near_duplicates.BLOCK_BYTES, 1000), (20_000, 100)])
+def test_edited_copies_meet_through_an_original_with_a_middle_id(spark, monkeypatch, block_bytes, largest):
+    """Copies are like their original but not like each other; the texts are made up for the test."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", block_bytes)
+    rows, groups = [], {0: 20, 10_000: largest}
+    for first, n_copies in groups.items():
+        original = [f"w{first}x{k}" for k in range(200)]
+        for i in range(n_copies + 1):
+            words = list(original)
+            for k in np.random.default_rng(first + i).choice(200, 3, replace=False) if i != n_copies // 2 else ():
+                words[k] = f"edit{i}x{k}"
+            rows.append((first + i, " ".join(words)))
+    found = by_id(near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert Counter(r.class_id for r in found.values()) == {first: n + 1 for first, n in groups.items()}
+
+
 def test_context_tree_probabilities_add_up(docs):
     scorer = context_tree.TreeScorer(*context_tree.share_tree(context_tree.learn_tree(docs)).value[1:])
     for context in (b"the t", b"\n\n\n\n\n", b"\xff\x00zz9"):
