@@ -6,17 +6,17 @@ estimates are mixed by how well each length explained the training texts: a node
 weighs its own block probability against the product of its children's.
 
 Training counts byte sequences over the whole corpus and adds them up level by level as Spark
-aggregations. What is sent to the executors has a fixed size whatever the corpus: a table of
-``2 ** SLOT_BITS`` places in which the most frequent tree nodes stay. A context that lost its place
-counts as unseen, and the next shorter one decides.
+aggregations. All nodes take part in scoring. The tree grows with the corpus, so it is dealt into parts
+by the last three bytes of the context; only nodes of shorter contexts, whose number the alphabet
+bounds, are sent to every executor. Documents are dealt into blocks of a few megabytes; each block asks
+the parts for the log-probabilities of its own distinct byte sequences.
 
-The baseline needs the training count of every word, a table without bound. Documents are dealt
-into blocks of a few megabytes; each block asks for the counts of its own distinct words only.
+The baseline needs the training count of every word, a table without bound as well. Each block asks for
+the counts of its own distinct words only.
 """
 
 from __future__ import annotations
 
-import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -26,19 +26,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import LOWER, hash_words, mix, slices, texts_of
+from strata.llm.words import LOWER, hash_words, slices, texts_of
 from strata.sources.io import new_run_dir, write_and_read
 
 DEPTH = 5
-SLOT_BITS = 22
+#: Bytes of context that decide in which part of the tree a node lies.
+PART_DEPTH = 3
 BLOCK_BYTES = 12_000_000
 _CHUNK_BYTES = 8_000_000
-_MEMO_BITS = 21
+_CHUNK_CODES = 200_000
+_SPREAD = 2_654_435_761
 #: Stands for the end of a text among word hashes.
 _END = np.uint64(0x5BF0A8B1457695E2)
 
-_scorers: dict[str, TreeScorer] = {}
-
 
 def is_held_out(doc_id) -> bool:
     """One document in ten, by the checksum of its id, is never learned from."""
@@ -130,66 +130,25 @@ def learn_tree(docs: DataFrame) -> DataFrame:
     return tree
 
 
-def _places(nodes: np.ndarray, depth) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of each node and a tag that tells apart nodes with one slot."""
-    hashed = mix(nodes ^ (np.asarray(depth, dtype=np.uint64) + np.uint64(1) << np.uint64(56)))
-    return (hashed >> np.uint64(64 - SLOT_BITS)).astype(np.int64), (hashed & np.uint64(0xFFFF)).astype(np.uint16)
-
-
-def _add_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        nodes = batch.column("node").to_numpy().view(np.uint64)
-        slots, tags = _places(nodes, batch.column("depth").to_numpy())
-        n0, n1 = batch.column("n0").to_numpy(), batch.column("n1").to_numpy()
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(slots.astype(np.int32)), pa.array(tags.astype(np.int32)), pa.array(n0 + n1),
-                pa.array(((n1 + 0.5) / (n0 + n1 + 1.0)).astype(np.float32)),
-                pa.array(batch.column("own_weight").to_numpy().astype(np.float32)),
-            ],
-            ["slot", "tag", "n", "one", "own_weight"],
-        )
-
-
-def share_tree(tree: DataFrame) -> Broadcast:
-    """The fixed-size table of the most frequent nodes, on every executor."""
-    placed = tree.mapInArrow(_add_places, "slot int, tag int, n long, one float, own_weight float")
-    best = placed.groupBy("slot").agg(F.max(F.struct("n", "tag", "one", "own_weight")).alias("best"))
-    found = best.select("slot", "best.tag", "best.one", "best.own_weight").toArrow()
-    slots = found.column("slot").to_numpy()
-    tags = np.zeros(1 << SLOT_BITS, dtype=np.uint16)
-    ones = np.zeros(1 << SLOT_BITS, dtype=np.float32)  # 0 marks an empty slot
-    weights = np.zeros(1 << SLOT_BITS, dtype=np.float16)
-    tags[slots] = found.column("tag").to_numpy()
-    ones[slots] = found.column("one").to_numpy()
-    weights[slots] = found.column("own_weight").to_numpy()
-    return tree.sparkSession.sparkContext.broadcast((uuid.uuid4().hex, tags, ones, weights))
+def node_estimates(tree: DataFrame) -> DataFrame:
+    """What scoring needs of the nodes: ``depth``, ``node``, ``one`` (probability of a 1) and ``own_weight``."""
+    return tree.select("depth", "node", ((F.col("n1") + 0.5) / (F.col("n0") + F.col("n1") + 1.0)).alias("one"), "own_weight")
 
 
 class TreeScorer:
-    """Log-probabilities of bytes after their contexts; remembers frequent sequences."""
+    """Log-probabilities of bytes after their contexts, from tables of :func:`node_estimates`."""
 
-    def __init__(self, tags: np.ndarray, ones: np.ndarray, weights: np.ndarray):
-        self._tags, self._ones, self._weights = tags, ones, weights
-        self._memo_code = np.full(1 << _MEMO_BITS, -1, dtype=np.int64).view(np.uint64)
-        self._memo = np.zeros(1 << _MEMO_BITS, dtype=np.float32)
+    def __init__(self, *tables: pa.Table):
+        column = lambda name: np.concatenate([t.column(name).to_numpy() for t in tables])
+        depths, nodes, ones, weights = map(column, ("depth", "node", "one", "own_weight"))
+        self._levels = []
+        for depth in range(DEPTH + 1):
+            at = np.flatnonzero(depths == depth)
+            at = at[np.argsort(nodes[at])]
+            self._levels.append((nodes[at].astype(np.uint64), ones[at], weights[at]))
 
     def log10(self, codes: np.ndarray) -> np.ndarray:
         """Base-10 log-probability of each sequence's last byte given the bytes before it."""
-        slots = (codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _MEMO_BITS)).astype(np.int64)
-        out = self._memo[slots]
-        missing = np.flatnonzero(self._memo_code[slots] != codes)
-        if len(missing):
-            new, where = np.unique(codes[missing], return_inverse=True)
-            values = self._evaluate(new)
-            out[missing] = values[where]
-            slots = slots[missing]
-            self._memo_code[slots] = codes[missing]
-            last = np.searchsorted(new, self._memo_code[slots])  # of those with one slot, the one that stayed
-            self._memo[slots] = values[last]
-        return out
-
-    def _evaluate(self, codes: np.ndarray) -> np.ndarray:
         total = np.zeros(len(codes))
         byte = codes & np.uint64(255)
         for i in range(8):
@@ -198,20 +157,72 @@ class TreeScorer:
             mixed = np.zeros(len(codes))
             last = np.full(len(codes), 0.5)
             known = np.ones(len(codes), dtype=bool)
-            for depth in range(DEPTH + 1):
+            for depth, (nodes, ones, weights) in enumerate(self._levels):
+                if not len(nodes):
+                    break
                 context = codes >> np.uint64(8) & np.uint64((1 << (8 * depth)) - 1)
-                slots, tags = _places(context << np.uint64(8) | decided, depth)
-                ones = self._ones[slots]
-                known &= (self._tags[slots] == tags) & (ones > 0)
-                weight = self._weights[slots].astype(np.float64)
-                last = np.where(known, ones, last)
-                share = np.where(known, weight, 0.0) * left
+                wanted = context << np.uint64(8) | decided
+                at = np.minimum(np.searchsorted(nodes, wanted), len(nodes) - 1)
+                known &= nodes[at] == wanted
+                last = np.where(known, ones[at], last)
+                share = np.where(known, weights[at], 0.0) * left
                 mixed += share * last
                 left -= share
             mixed += left * last  # the longest known context takes what is left
             bit = byte >> np.uint64(7 - i) & np.uint64(1)
             total += np.log10(np.where(bit == 1, mixed, 1 - mixed))
-        return total.astype(np.float32)
+        return total
+
+
+def _list_sequences(parts: int):
+    """Per block and part of the tree, the distinct byte sequences to score, as packed numbers."""
+
+    def list_block(block: pa.Table) -> pa.Table:
+        texts = [tokens_as_bytes(t) for t in texts_of(block.combine_chunks())]
+        codes = np.unique(np.concatenate([np.unique(byte_sequences(texts[a:b])) for a, b in slices(texts)]))
+        # The same part as ``_part_of_node`` gives.
+        suffix = codes >> np.uint64(8) & np.uint64((1 << 8 * PART_DEPTH) - 1)
+        part = (suffix * np.uint64(_SPREAD) >> np.uint64(20)) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        found, firsts = np.unique(part[order], return_index=True)
+        return pa.table({
+            "block": pa.array(np.full(len(found), block.column("block")[0].as_py(), dtype=np.int64)),
+            "part": pa.array(found.astype(np.int64)),
+            "codes": pa.array([c.tobytes() for c in np.split(codes[order], firsts[1:])], pa.binary()),
+        })
+
+    return list_block
+
+
+def _part_of_node(parts: int):
+    suffix = F.shiftright("node", 8).bitwiseAND((1 << 8 * PART_DEPTH) - 1)
+    return F.shiftright(suffix * F.lit(_SPREAD), 20) % F.lit(parts)
+
+
+def _part_scorer(short: Broadcast):
+    """Scores what all blocks ask of one part of the tree, each distinct sequence once."""
+
+    def score(asked: pa.Table, nodes: pa.Table) -> pa.Table:
+        wanted = [np.frombuffer(c, dtype=np.uint64) for c in asked.column("codes").to_pylist()]
+        codes = np.unique(np.concatenate(wanted))
+        tree = TreeScorer(short.value, nodes)
+        logs = np.concatenate([tree.log10(codes[i : i + _CHUNK_CODES]) for i in range(0, len(codes), _CHUNK_CODES)])
+        logs = logs.astype(np.float32)
+        found = [logs[np.searchsorted(codes, w)].tobytes() for w in wanted]
+        return pa.table({"block": asked.column("block"), "codes": asked.column("codes"), "logs": pa.array(found, pa.binary())})
+
+    return score
+
+
+def score_sequences(blocked: DataFrame, tree: DataFrame, parts: int) -> DataFrame:
+    """Log-probabilities of the byte sequences of each ``block`` of texts: packed ``codes`` and ``logs``."""
+    nodes = node_estimates(tree)
+    short = blocked.sparkSession.sparkContext.broadcast(nodes.where(F.col("depth") < PART_DEPTH).toArrow())
+    long = nodes.where(F.col("depth") >= PART_DEPTH).withColumn("part", _part_of_node(parts))
+    asked = blocked.groupBy("block").applyInArrow(_list_sequences(parts), "block long, part long, codes binary")
+    return asked.groupBy("part").cogroup(long.groupBy("part")).applyInArrow(
+        _part_scorer(short), "block long, codes binary, logs binary"
+    )
 
 
 def _word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -254,28 +265,30 @@ def score_texts(docs: DataFrame) -> DataFrame:
         new_run_dir(spark, "word-counts"),
     )
     train_tokens, distinct = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first()
-    shared = share_tree(learn_tree(docs))
+    tree = learn_tree(docs)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocked = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(-(-size // BLOCK_BYTES) + 1)))
+    blocks = -(-size // BLOCK_BYTES) + 1
+    blocked = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
     wanted = blocked.groupBy("block").applyInArrow(_list_words, "block long, word long")
     vocabulary = wanted.join(counts, "word", "left").select("block", "word", F.coalesce("n", F.lit(0)).alias("n"))
-    score = _block_scorer(shared, int(train_tokens), int(distinct))
-    return blocked.groupBy("block").cogroup(vocabulary.groupBy("block")).applyInArrow(
+    known = vocabulary.unionByName(score_sequences(blocked, tree, blocks), allowMissingColumns=True)
+    score = _block_scorer(int(train_tokens), int(distinct))
+    return blocked.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         score,
         """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
         base_score double, score double, bits_per_byte double""",
     )
 
 
-def _block_scorer(shared: Broadcast, train_tokens: int, distinct: int):
+def _block_scorer(train_tokens: int, distinct: int):
     total = np.log10(train_tokens + 0.1 * (distinct + 1))
 
-    def score(block: pa.Table, vocabulary: pa.Table) -> pa.Table:
-        key, *tables = shared.value
-        if key not in _scorers:
-            _scorers.clear()
-            _scorers[key] = TreeScorer(*tables)
-        tree = _scorers[key]
+    def score(block: pa.Table, facts: pa.Table) -> pa.Table:
+        sequences, vocabulary = facts.filter(facts["codes"].is_valid()), facts.filter(facts["word"].is_valid())
+        codes = np.frombuffer(b"".join(sequences.column("codes").to_pylist()), dtype=np.uint64)
+        code_logs = np.frombuffer(b"".join(sequences.column("logs").to_pylist()), dtype=np.float32)
+        order = np.argsort(codes)
+        codes, code_logs = codes[order], code_logs[order]
         known = vocabulary.column("word").to_numpy().view(np.uint64)
         order = np.argsort(known)
         known, seen = known[order], vocabulary.column("n").to_numpy()[order]
@@ -293,7 +306,7 @@ def _block_scorer(shared: Broadcast, train_tokens: int, distinct: int):
             modelled = [tokens_as_bytes(t) for t in texts[a:b]]
             lengths = np.fromiter(map(len, modelled), dtype=np.int64, count=b - a)
             firsts = np.cumsum(lengths) - lengths
-            scores.append(np.add.reduceat(tree.log10(byte_sequences(modelled)).astype(np.float64), firsts))
+            scores.append(np.add.reduceat(code_logs[np.searchsorted(codes, byte_sequences(modelled))].astype(np.float64), firsts))
             sizes.append(lengths)
         score = np.concatenate(scores)
         return pa.table({

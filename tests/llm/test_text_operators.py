@@ -154,12 +154,38 @@ def test_edited_copies_meet_through_an_original_with_a_middle_id(spark, monkeypa
 
 
 def test_context_tree_probabilities_add_up(docs):
-    scorer = context_tree.TreeScorer(*context_tree.share_tree(context_tree.learn_tree(docs)).value[1:])
+    scorer = context_tree.TreeScorer(context_tree.node_estimates(context_tree.learn_tree(docs)).toArrow())
     for context in (b"the t", b"\n\n\n\n\n", b"\xff\x00zz9"):
         codes = np.array([int.from_bytes(context + bytes([b])) for b in range(256)], dtype=np.uint64)
         assert (10.0 ** scorer.log10(codes)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_scores_rest_on_every_node_of_the_tree(docs):
+    nodes = {(r.depth, r.node): r for r in context_tree.node_estimates(context_tree.learn_tree(docs)).collect()}
+
+    def log10(context, byte):
+        total = 0.0
+        for i in range(8):
+            left, mixed, last = 1.0, 0.0, 0.5
+            for depth in range(6):
+                suffix = int.from_bytes(context[5 - depth :])
+                node = nodes.get((depth, suffix << 8 | 1 << i | byte >> 8 - i))
+                if node is None:
+                    break
+                last = node.one
+                mixed, left = mixed + left * node.own_weight * last, left * (1 - node.own_weight)
+            mixed += left * last
+            total += np.log10(mixed if byte >> 7 - i & 1 else 1 - mixed)
+        return total
+
+    found = by_id(context_tree.score_texts(docs))
+    for i, text in texts_by_id(docs).items():
+        if len(text or "") < 3000:
+            modelled = b"\n" * 5 + context_tree.tokens_as_bytes((text or "").encode())
+            plain = sum(log10(modelled[k - 5 : k], modelled[k]) for k in range(5, len(modelled)))
+            assert found[i].score == pytest.approx(plain, rel=1e-6)
+
+
 def test_baseline_scores(docs):
     texts = {i: WORD.findall((t or "").lower()) + [None] for i, t in texts_by_id(docs).items()}
     counts = Counter(w for i, ws in texts.items() if zlib.crc32(str(i).encode()) % 10 for w in ws)
