@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
-    context_tree, decontaminate, graded_quality, host_rules, language_id, mixing, near_duplicates, repeated_passages,
-    token_files,
+    context_tree, decontaminate, graded_quality, host_rules, language_id, mixing, near_duplicates, packing,
+    repeated_passages, token_files,
 )
 from strata.llm.columns import word_count
 from strata.sources.io import new_run_dir
@@ -81,6 +81,11 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(_documents(spark, data_dir))
 
 
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of a document in training sequences of 2048 tokens."""
+    return packing.pack_pieces(packing.cut_documents(_documents(spark, data_dir), byte_tokenizer()))
+
+
 def _held_out(remainder: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == remainder
 
