@@ -18,7 +18,7 @@ from strata.jobs.core import DEFAULT_RUN_TS, next_assignments, run_refresh
 from strata.plans import annotations as ann
 from strata.plans import approx, learning
 from strata.plans import predictions as pred
-from strata.plans import ods, quality, recoding, registry, reports, stage
+from strata.plans import ods, periods, quality, recoding, registry, reports, stage
 from strata.sources import catalog
 from strata.sources.io import new_run_dir, write_and_read
 
@@ -377,6 +377,20 @@ def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_feed_profile(_feeds_by_name(spark, data_dir))
 
 
+# ---------------------------------------------------------------- years and periods
+
+
+def branch_flows_between_divisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many branches entered, stayed in or moved between divisions in each year."""
+    return periods.branch_flows(_feed(spark, data_dir, "registry_mutations"))
+
+
+def companies_in_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct companies in every run of years, answered from stored weekly summaries."""
+    sketches = periods.weekly_company_sketches(_feed(spark, data_dir, "registry_mutations"))
+    return periods.companies_by_years(write_and_read(sketches, f"{new_run_dir(spark, 'weekly-companies')}/sketches"))
+
+
 # ---------------------------------------------------------------- learning
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import midnight_utc, year_week_to_date
 from strata.operators.merge import merge_insert_deactivate
-from strata.plans import ods, refresh as rf, stage
+from strata.plans import guarded, ods, refresh as rf, stage
+from strata.plans.evidence import assignment_evidence as evidence_of
 from strata.plans.recoding import code_successors, migrate_assignments
 from strata.plans.registry import registry_code_changes
 from strata.sources import catalog
@@ -222,6 +223,19 @@ def migrate_expired_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(migrated, rf.table_location(run_dir, "assignments"))
 
 
+def guarded_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh, but hold back a source that would lose more than half of its active assignments."""
+    feeds, previous = catalog.read_feeds(spark, data_dir), catalog.read_previous(spark, data_dir)
+    out_dir = new_run_dir(spark, "guarded")
+    return guarded.guarded_refresh(spark, feeds, previous, DEFAULT_RUN_TS, out_dir)["assignments"]
+
+
+def assignment_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh, then list each active assignment with the stage rows it rests on."""
+    run = run_refresh(spark, data_dir, label="evidence")
+    return evidence_of(run["assignments"], run)
+
+
 def assign_codes_unscoped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The original assignment order, each source's merge deactivating every absent row."""
     run_dir = new_run_dir(spark, "assign-unscoped")

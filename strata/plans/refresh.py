@@ -24,8 +24,6 @@ from strata.plans import ods, stage
 from strata.sources import schemas as S
 from strata.sources.io import cast_to_schema, name_table, write_tables
 
-LAYERS = ("raw", "stage", "ods")
-
 
 @dataclass(frozen=True)
 class RunOutput:
