@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.words import LOWER, hash_runs, mix, slices, texts_of
+from strata.sources.io import new_run_dir, write_and_read
 
 FEATURE_BITS = 18
 #: Rated texts the model is fitted to, the first by a hash of their ids.
@@ -59,7 +60,7 @@ def _sigmoid(x):
 def _fit(grades: int):
     def fit(sample: pd.DataFrame) -> pd.DataFrame:
         """Full-batch Adam on the likelihood of the grades, with a small penalty on weights."""
-        sample = sample.sort_values(["order", "text"])
+        sample = sample.sort_values(["order", "text", "grade"])
         texts, grade = [t.encode() for t in sample["text"]], sample["grade"].to_numpy()
         parts = [(a, features(texts[a:b])) for a, b in slices(texts)]
         row = np.concatenate([a + p[0] for a, p in parts])
@@ -98,13 +99,23 @@ def _fit(grades: int):
     return fit
 
 
-def learn_grades(rated: DataFrame, grades: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fit word weights and thresholds to ``rated`` (``doc_id``, ``text``, ``grade`` from 0 to ``grades - 1``).
+def learn_grades(docs: DataFrame, ratings: DataFrame, grades: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fit word weights and thresholds to texts (``doc_id``, ``text``) with ``ratings`` (``doc_id``, ``grade``).
 
-    Rows without text or grade teach nothing; with no rows left, every grade is equally far away.
+    Grades go from 0 to ``grades - 1``. Ratings without a grade or a text teach nothing; with none
+    left, every grade is equally far away. The sample is chosen from the ratings alone, so only its
+    own texts leave the tasks that read them.
     """
-    rated = rated.select("doc_id", "text", "grade").where("text is not null and grade is not null")
-    sample = rated.withColumn("order", F.xxhash64("doc_id")).orderBy("order", "text").limit(SAMPLE)
+    rated = ratings.select("doc_id", "grade").where("doc_id is not null and grade is not null")
+    rated = rated.withColumn("order", F.xxhash64("doc_id"))
+    # hashes are spread evenly: this share of them holds the first ones, and few others are sorted
+    share = min(1.0, 2 * SAMPLE / max(1, rated.count()))
+    early = rated.where(F.col("order") <= int(-(2**63) + share * (2**64 - 2**12)))
+    chosen = early.orderBy("order", "doc_id", "grade").limit(SAMPLE)
+    # stored first: then Spark knows how small it is before it plans the join
+    chosen = write_and_read(chosen, new_run_dir(docs.sparkSession, "sampled-ratings"))
+    texts = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id")
+    sample = texts.groupBy("doc_id", "grade", "order").agg(F.min("text").alias("text"))
     found = sample.groupBy().applyInPandas(_fit(grades), "weights array<float>, thresholds array<double>").first()
     if found is None:
         return np.zeros(1 << FEATURE_BITS, dtype=np.float32), np.zeros(grades - 1)

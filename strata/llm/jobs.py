@@ -103,6 +103,6 @@ def grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~_held_out(2, 4))
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    rated = docs.join(labels.select("doc_id", grade.alias("grade")), "doc_id")
-    found = graded_quality.grade_texts(docs, graded_quality.learn_grades(rated, 3), wanted=2)
+    model = graded_quality.learn_grades(docs, labels.select("doc_id", grade.alias("grade")), 3)
+    found = graded_quality.grade_texts(docs, model, wanted=2)
     return found.select("doc_id", _held_out(2, 4).alias("held_out"), "expected_grade", "tail_probability", "selected")

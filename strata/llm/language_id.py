@@ -9,7 +9,6 @@ below what the centroid's own texts reach, the text is flagged as not like anyth
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,13 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.words import LOWER, slices, texts_of
+from strata.sources.io import new_run_dir, write_and_read
 
 FEATURES = 8192
 CLUSTERS = 4
 #: Texts per language that are clustered. Document frequencies cover all training texts.
 SAMPLE_PER_LANGUAGE = 1000
 
-_LETTER = re.compile(r"[^\W\d_]")
+#: Texts per array of counts, which has a row of ``FEATURES`` cells for each, however short.
+_ROWS = 200
 #: Letters of ASCII and every byte of other characters; the rest separates words.
 _PLAIN = bytes(c if c >= 0x80 or chr(c).isalpha() else 0x20 for c in LOWER)
 
@@ -58,7 +59,7 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     held, n = np.zeros(FEATURES, dtype=np.int64), 0
     for batch in batches:
         texts = texts_of(batch)
-        for a, b in slices(texts):
+        for a, b in slices(texts, rows=_ROWS):
             held += (ngram_counts(texts[a:b]) > 0).sum(axis=0)
             n += b - a
     if n:
@@ -72,7 +73,7 @@ def _cluster(rarity: np.ndarray):
         """Spherical k-means from evenly spread texts; a sample's order is fixed by its ids."""
         sample = sample.sort_values(["order", "text"])
         texts = [t.encode() for t in sample["text"]]
-        x = np.concatenate([vectors(texts[a:b], rarity) for a, b in slices(texts)])
+        x = np.concatenate([vectors(texts[a:b], rarity) for a, b in slices(texts, rows=_ROWS)])
         centres = x[np.linspace(0, len(x) - 1, min(CLUSTERS, len(x))).astype(int)]
         for _ in range(10):
             nearest = np.argmax(x @ centres.T, axis=1)
@@ -86,6 +87,19 @@ def _cluster(rarity: np.ndarray):
     return centroids
 
 
+def _sample(texts: DataFrame) -> DataFrame:
+    """The texts of each language that come first by ``order``, a hash of each row.
+
+    They are chosen by their hashes alone, so only chosen texts ever leave the task that reads them.
+    """
+    first = Window.partitionBy("lang").orderBy("order")
+    ranked = texts.select("lang", "order").withColumn("rank", F.row_number().over(first))
+    chosen = ranked.where(F.col("rank") <= SAMPLE_PER_LANGUAGE).select("lang", "order").distinct()
+    # stored first: then Spark knows how small it is before it plans the join
+    chosen = write_and_read(chosen, new_run_dir(texts.sparkSession, "sampled-texts"))
+    return texts.join(chosen, ["lang", "order"]).dropDuplicates(["lang", "order"]).select("lang", "text", "order")
+
+
 def learn_languages(texts: DataFrame) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
     """Learn from ``texts`` (``doc_id``, ``text``, ``lang``): rarity, and per centroid language, centre, reach.
 
@@ -96,9 +110,7 @@ def learn_languages(texts: DataFrame) -> tuple[np.ndarray, list[str], np.ndarray
     counts = {r.feature: r.n for r in found.groupBy("feature").agg(F.sum("n").alias("n")).collect()}
     total = counts.get(-1, 0)
     rarity = np.array([np.log((1 + total) / (1 + counts.get(i, 0))) + 0.1 for i in range(FEATURES)], dtype=np.float32)
-    ranked = texts.where(F.col("text").rlike("\\p{L}")).withColumn("order", F.xxhash64("doc_id"))
-    ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "text")))
-    sample = ranked.where(F.col("rank") <= SAMPLE_PER_LANGUAGE).select("lang", "text", "order")
+    sample = _sample(texts.where(F.col("text").rlike("\\p{L}")).withColumn("order", F.xxhash64("doc_id", "text")))
     rows = sample.groupBy("lang").applyInPandas(_cluster(rarity), "lang string, reach double, centre array<float>").collect()
     rows.sort(key=lambda r: (r.lang, r.reach))
     centres = np.array([r.centre for r in rows], dtype=np.float32).reshape(len(rows), FEATURES)
@@ -119,11 +131,11 @@ def identify(docs: DataFrame, model: tuple[np.ndarray, list[str], np.ndarray, np
         for batch in batches:
             texts = texts_of(batch)
             languages, scores, accepted = [], [], []
-            for a, b in slices(texts):
+            for a, b in slices(texts, rows=_ROWS):
                 cosine = vectors(texts[a:b], rarity) @ centres.T if names else np.zeros((b - a, 1))
                 best = np.argmax(cosine, axis=1)
                 for text, k, score in zip(texts[a:b], best, np.clip(cosine.max(axis=1), 0, 1)):
-                    known = bool(names and text and _LETTER.search(text.decode()))
+                    known = bool(names and text) and any(map(str.isalpha, text.decode()))
                     languages.append(names[k] if known else "und")
                     scores.append(float(score) if known else 0.0)
                     accepted.append(known and bool(score >= reach[k]))

@@ -50,12 +50,12 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(values) + 1)[starts])
 
 
-def slices(texts: list[bytes | None], limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges whose texts hold about ``limit`` bytes together."""
+def slices(texts: list[bytes | None], limit: int = SLICE_BYTES, rows: int | None = None) -> Iterator[tuple[int, int]]:
+    """Row ranges whose texts hold about ``limit`` bytes together, of ``rows`` texts at most."""
     begin = size = 0
     for i, text in enumerate(texts):
         n = len(text or b"") + 1
-        if size and size + n > limit:
+        if size and size + n > limit or i - begin == rows:
             yield begin, i
             begin, size = i, 0
         size += n
