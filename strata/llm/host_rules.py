@@ -2,9 +2,9 @@
 
 Every document is measured against a few rules. Two of them decide alone: too few words, or mostly
 repeated words. The others can be broken by a good text too, such as an article full of formulas,
-so they count only where the host has a record of breaking them. A host's failure rates are
-shrunk towards the rate of all hosts by a beta prior fitted to the hosts themselves, so a host
-with three documents gets no verdict of its own.
+so they do not count on a host with a record of keeping them. A host's failure rates are shrunk
+towards the rate of all hosts by a beta prior fitted to the hosts themselves, so a host with three
+documents gets no verdict of its own and is judged like the average one.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from strata.sources.io import new_run_dir, write_and_read
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Share of a host's documents that must break a rule, after shrinking, for the rule to count there.
-HOST_RECORD = 0.02
+#: A rule does not count on a host that breaks it, after shrinking, less than this times as often as
+#: all hosts together.
+TRUSTED_BELOW = 0.5
 
-#: Rules that count on hosts with a record: conditions over the measured columns.
+#: Rules that count unless the host is trusted on them: conditions over the measured columns.
 HOST_RULES = {
     "symbols": "n_symbols > 0.1 * n_words",
     "exclamations": "n_exclamations > 0.5 * n_words",
@@ -52,8 +53,12 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) >= 3, repeated(words)).otherwise(0)
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """The measured columns of every document (``doc_id``, ``text``, ``source``), without its text."""
+def measure(docs: DataFrame, with_rows: bool = False) -> DataFrame:
+    """The measured columns of every document (``doc_id``, ``text``, ``source``), without its text.
+
+    With ``with_rows``, all its own columns come along in one column, ``row``.
+    """
+    row = [F.struct(*[docs[c] for c in docs.columns]).alias("row")] if with_rows else []
     text = F.coalesce(docs["text"], F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \t-\r]"))
     counts = let(
@@ -69,16 +74,17 @@ def measure(docs: DataFrame) -> DataFrame:
     )
     return docs.select(
         docs["doc_id"], docs["source"].alias("host"), counts.alias("counts"), line_counts.alias("line_counts"),
-        count_chars(text, SYMBOLS).alias("n_symbols"), count_chars(text, "!").alias("n_exclamations"),
+        count_chars(text, SYMBOLS).alias("n_symbols"), count_chars(text, "!").alias("n_exclamations"), *row,
     ).select(
         "doc_id", "host", "counts.*", "n_symbols", "n_exclamations",
         F.col("line_counts.n_lines").cast("long").alias("n_lines"),
-        F.col("line_counts.n_dup").cast("long").alias("n_dup_lines"),
+        F.col("line_counts.n_dup").cast("long").alias("n_dup_lines"), *(["row"] if with_rows else []),
     )
 
 
 def host_records(measured: DataFrame) -> DataFrame:
-    """Shrunk failure rate of every host and rule: one row per host, one ``<rule>_rate`` column each.
+    """Shrunk failure rate of every host and rule: one row per host, one ``<rule>_rate`` column each,
+    beside the rate of all documents, ``<rule>_mean``.
 
     For each rule the hosts' rates are taken as draws from a beta distribution with the mean of all
     documents and the variance that the hosts show beyond chance.
@@ -101,26 +107,26 @@ def host_records(measured: DataFrame) -> DataFrame:
         mean = F.col(f"{r}_mean")
         strength = F.greatest(mean * (1 - mean) / F.greatest(F.col(f"{r}_spread"), F.lit(1e-6)) - 1, F.lit(1.0))
         rates.append(((F.col(r) + mean * strength) / (F.col("n") + strength)).alias(f"{r}_rate"))
-    return with_mean.join(spread).select("host", *rates)
+    return with_mean.join(spread).select("host", *rates, *[f"{r}_mean" for r in HOST_RULES])
 
 
-def judge_documents(docs: DataFrame) -> DataFrame:
+def judge_documents(docs: DataFrame, with_rows: bool = False) -> DataFrame:
     """Measure all documents and decide which to keep.
 
     Returns one row per row of ``docs``: ``doc_id``, the measured columns, ``base_failed`` (too
     short or mostly repeated), ``broken_rules`` (rules that count on its host and that it breaks)
     and ``kept``. A NULL or empty text has no words and fails. Documents without a source share one
-    host. Other columns are ignored.
+    host. Every row is judged by itself, whether or not it shares its id or text with others. Other
+    columns are ignored, or returned in ``row`` with all the rest if ``with_rows`` is set.
     """
-    measured = write_and_read(measure(docs), new_run_dir(docs.sparkSession, "measures"))
+    measured = write_and_read(measure(docs, with_rows), new_run_dir(docs.sparkSession, "measures"))
     records = host_records(measured).withColumnRenamed("host", "record_host")
     judged = measured.join(records, measured["host"].eqNullSafe(records["record_host"]))
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
-    broken = F.array_compact(
-        F.array(*[F.when(F.expr(rule) & (F.col(f"{name}_rate") >= HOST_RECORD), name) for name, rule in HOST_RULES.items()])
-    )
+    counts = lambda name: F.col(f"{name}_rate") >= TRUSTED_BELOW * F.col(f"{name}_mean")
+    broken = F.array_compact(F.array(*[F.when(F.expr(rule) & counts(name), name) for name, rule in HOST_RULES.items()]))
     judged = judged.withColumn("base_failed", base_failed).withColumn("broken_rules", broken)
     return judged.select(
         *measured.columns, "base_failed", "broken_rules", (~F.col("base_failed") & (F.size("broken_rules") == 0)).alias("kept")

@@ -7,7 +7,7 @@ a source is the one of a few random draws whose words come nearest to its target
 of few documents with uneven lengths comes close to it.
 
 The line is never summed row by row across a source, which may hold a third of all rows: documents
-fall into cells by length and id hash, the few cells are summed first, and each document only needs
+fall into cells by id hash, the few cells are summed first, and each document only needs
 its place inside its cell.
 """
 
