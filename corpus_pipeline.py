@@ -1,7 +1,8 @@
 """Turn a folder of raw documents into packed training tokens.
 
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents it keeps, with the columns of
-``docs``; the last one returns the documents as read back from the token files. ``run`` writes every
+``docs``; the last one returns the documents as read back from the token files. Decisions are made per
+row, so rows that share an id or lack one are judged like any others. ``run`` writes every
 stage's result to the shared work folder before the next one starts, so a lost executor never costs
 more than the stage at hand.
 """
@@ -16,37 +17,35 @@ from strata.llm.jobs import byte_tokenizer
 from strata.sources.io import new_run_dir, write_and_read
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id, NULL included, is among ``kept``; columns are untouched."""
-    ids = kept.select(F.col("doc_id").alias("kept_doc_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_doc_id"]), "left_semi")
-
-
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return _only(docs, host_rules.judge_documents(docs).where("kept"))
+    """Drop documents that fail the quality rules; NULL and empty texts fail."""
+    return host_rules.judge_documents(docs, with_rows=True).where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each class of near copies."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    return _only(docs, classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))))
+    """Keep one row of each class of near copies, the first one stored; repeated rows are copies too."""
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    numbered = docs.select(F.monotonically_increasing_id().alias("number"), row)
+    numbered = write_and_read(numbered, new_run_dir(spark, "numbered-documents"))  # which fixes the numbers
+    texts = numbered.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text"))
+    first = near_duplicates.near_duplicate_classes(texts).where("doc_id = class_id").select(F.col("doc_id").alias("number"))
+    return numbered.join(first, "number", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that consist of benchmark passages to a twentieth or more."""
-    found = decontaminate.find_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    contaminated = decontaminate.is_contaminated(F.size("hit_words"), F.col("n_words"))
-    return _only(docs, found.where(~contaminated))
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    found = decontaminate.find_passages(docs, benchmark, with_rows=True)
+    return found.where(~decontaminate.is_contaminated(F.size("hit_words"), F.col("n_words"))).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their target shares."""
+    """Repeat or leave out documents until the sources have their target shares; NULL is a source."""
     return mixing.mix_documents(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write token files and list the documents in them."""
+    """Write token files and list the documents in them; a NULL or empty text is its end id alone."""
     path = new_run_dir(spark, "token-files")
     token_files.write_token_files(docs, path, byte_tokenizer())
     return token_files.read_token_files(spark, path)
