@@ -120,7 +120,9 @@ def judge_documents(docs: DataFrame, with_rows: bool = False) -> DataFrame:
     columns are ignored, or returned in ``row`` with all the rest if ``with_rows`` is set.
     """
     measured = write_and_read(measure(docs, with_rows), new_run_dir(docs.sparkSession, "measures"))
-    records = host_records(measured).withColumnRenamed("host", "record_host")
+    # stored first: then Spark knows how small it is and need not move the rows to join it
+    records = write_and_read(host_records(measured), new_run_dir(docs.sparkSession, "host-records"))
+    records = records.withColumnRenamed("host", "record_host")
     judged = measured.join(records, measured["host"].eqNullSafe(records["record_host"]))
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
