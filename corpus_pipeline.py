@@ -29,6 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     numbered = write_and_read(numbered, new_run_dir(spark, "numbered-documents"))  # which fixes the numbers
     texts = numbered.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text"))
     first = near_duplicates.near_duplicate_classes(texts).where("doc_id = class_id").select(F.col("doc_id").alias("number"))
+    first = write_and_read(first, new_run_dir(spark, "first-of-class"))  # so that its size is known to the join
     return numbered.join(first, "number", "left_semi").select("row.*")
 
 
