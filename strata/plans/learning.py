@@ -73,14 +73,20 @@ isotonic_fit, _fit_version = _make_version_fitter()
 def calibration_points(raw_predictions: DataFrame, raw_annotations: DataFrame) -> DataFrame:
     """Training rows per (version, distinct probability): row count and matches."""
     labels = truth(raw_annotations)
-    rows = raw_predictions.where(
-        F.col("predictor_id").isNotNull()
-        & F.col("sector_code").isNotNull()
-        & F.col("probability").between(0, 1)
-    ).join(labels, raw_predictions["dossier_id"] == labels["company_id"])
+    # counted before the join, so a company with very many rows moves as few as any other
+    counted = (
+        raw_predictions.where(
+            F.col("predictor_id").isNotNull()
+            & F.col("sector_code").isNotNull()
+            & F.col("probability").between(0, 1)
+        )
+        .groupBy("dossier_id", "predictor_id", "sector_code", "probability")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    rows = counted.join(labels, counted["dossier_id"] == labels["company_id"])
     return rows.groupBy("predictor_id", "probability").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum((F.col("sector_code") == F.col("truth")).cast("long")).alias("hits"),
+        F.sum("rows").alias("rows"),
+        F.sum(F.when(F.col("sector_code") == F.col("truth"), F.col("rows")).otherwise(0)).alias("hits"),
     )
 
 

@@ -260,7 +260,7 @@ def stream_delivery_week_counts(
 
     No watermark: late rows still count. The state store keeps counts per (window, branch);
     each micro-batch appends the changed pairs to a change log, adds up the windows it touched
-    and writes their current counts to ``<work_dir>/window_counts``, where a monitor finds them
+    (reading only the buckets that hold them) and writes their current counts to ``<work_dir>/window_counts``, where a monitor finds them
     while the stream runs. Distinct branch counts are exact.
     """
     schema = "window_start timestamp, window_end timestamp, branch_id string, rows bigint"
@@ -268,6 +268,8 @@ def stream_delivery_week_counts(
         f"{work_dir}/window_branches",
         ["window_start", "branch_id"],
         lambda: spark.createDataFrame([], schema),
+        bucket_key="window_start",
+        buckets=16,
     )
 
     counts = ChangeLogTable(
