@@ -68,7 +68,8 @@ def sample_copies(
     targets = source_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most_copies)
     earlier = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = cells.select(*keys, F.coalesce(F.sum("n_rows").over(earlier), F.lit(0)).alias("rows_before"))
-    cells = _null_safe_join(cells, targets, ["source"])
+    # stored first, as are the offsets: then Spark knows how small they are and need not move the rows to join them
+    cells = write_and_read(_null_safe_join(cells, targets, ["source"]), new_run_dir(spark, "mix-targets"))
 
     def placed(part: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy("id", "size"))
@@ -89,6 +90,7 @@ def sample_copies(
     )
     misses = [F.struct(F.abs(F.col(f"taken_{i}") - F.col("target")), d.alias("offset")) for i, d in enumerate(draws)]
     offsets = taken.select("source", F.array_min(F.array(*misses))["offset"].alias("offset"))
+    offsets = write_and_read(offsets, new_run_dir(spark, "mix-offsets"))
     return _null_safe_join(placed(rows), offsets, ["source"]).select(
         "payload", "size", "source_size", "target", copies(F.col("offset")).alias("copies")
     )
