@@ -18,7 +18,7 @@ from strata.jobs.core import DEFAULT_RUN_TS, next_assignments, run_refresh
 from strata.plans import annotations as ann
 from strata.plans import approx, learning
 from strata.plans import predictions as pred
-from strata.plans import ods, periods, quality, recoding, registry, reports, stage
+from strata.plans import annotation_context, ods, periods, quality, recoding, registry, reports, stage
 from strata.sources import catalog
 from strata.sources.io import new_run_dir, write_and_read
 
@@ -416,3 +416,16 @@ def suggest_codes_for_unannotated(spark: SparkSession, data_dir: str) -> DataFra
         f"{new_run_dir(spark, 'suggest')}/candidates",
     )
     return learning.suggest_from_candidates(candidates, _feed(spark, data_dir, "manual_annotations"))
+
+
+# ---------------------------------------------------------------- annotations in their time
+
+
+def codes_known_at_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What registry and classifier said when a person annotated a company: tells corrections
+    from confirmations. ``prediction_deliveries`` holds the classifier's results by delivery day."""
+    return annotation_context.codes_known_at_annotation(
+        _feed(spark, data_dir, "manual_annotations"),
+        _feed(spark, data_dir, "registry_mutations"),
+        catalog.read_input(spark, data_dir, "prediction_deliveries"),
+    )

@@ -53,31 +53,36 @@ def manual_history(raw_annotations: DataFrame) -> DataFrame:
 def predicted_history(deliveries: DataFrame) -> DataFrame:
     """Intervals of the classifier's codes, from results with the day of their delivery.
 
-    Results are first reduced to one per company, version, code and day, so a company with very
-    many rows costs no more than its codes. After each delivery the newest version with a confident
-    result counts, with all its results so far.
+    After each delivery the newest version with a confident result counts, each of its codes with
+    its highest probability so far. Only days on which such a highest value rises can change a
+    level, so results that repeat what is known drop out before anything is joined.
     """
     confident = filter_threshold(deliveries, "probability", PREDICTION_THRESHOLD).where(
         "predictor_id is not null and delivered_on is not null"
     )
-    best = confident.groupBy("dossier_id", "predictor_id", "sector_code", "delivered_on").agg(
+    daily = confident.groupBy("dossier_id", "predictor_id", "sector_code", "delivered_on").agg(
         F.max("probability").alias("probability")
     )
-    w = Window.partitionBy("company_id").orderBy("valid_from")
+    in_order = Window.partitionBy("dossier_id", "predictor_id", "sector_code").orderBy("delivered_on")
+    known = F.max("probability").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    rises = daily.withColumn("known", known).where("known is null or probability > known")
+    rises = rises.withColumn("until", F.lead("delivered_on").over(in_order))
+
+    company = Window.partitionBy("company_id").orderBy("valid_from")
     states = (
-        confident.groupBy(F.col("dossier_id").alias("company_id"), F.col("delivered_on").alias("valid_from"))
-        .agg(F.max("predictor_id").alias("newest"))
-        .withColumns({"version": F.max("newest").over(w), "valid_to": F.lead("valid_from").over(w)})
-    )
-    held = states.join(
-        best,
-        states["company_id"].eqNullSafe(best["dossier_id"])
-        & (states["version"] == best["predictor_id"])
-        & (best["delivered_on"] <= states["valid_from"]),
-    )
-    codes = held.groupBy("company_id", F.col("sector_code").alias("code"), "valid_from", "valid_to").agg(
-        F.max("probability").alias("probability")
+        rises.groupBy(F.col("dossier_id").alias("company_id"), F.col("delivered_on").alias("valid_from"))
+        .agg(F.max("predictor_id").alias("risen"))
+        .withColumn("version", F.max("risen").over(company))
+        .where("risen = version")  # a rise in an older version changes nothing
+        .withColumn("valid_to", F.lead("valid_from").over(company))
     )
+    codes = states.join(
+        rises,
+        states["company_id"].eqNullSafe(rises["dossier_id"])
+        & (states["version"] == rises["predictor_id"])
+        & (rises["delivered_on"] <= states["valid_from"])
+        & (rises["until"].isNull() | (rises["until"] > states["valid_from"])),
+    ).select("company_id", F.col("sector_code").alias("code"), "valid_from", "valid_to", "probability")
     by_probability = Window.partitionBy("company_id", "valid_from").orderBy(F.col("probability").desc())
     return _join_intervals(codes.withColumn("level", F.dense_rank().over(by_probability).cast("string")))
 

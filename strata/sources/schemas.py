@@ -36,6 +36,8 @@ RAW_REGISTRY = _schema(
 RAW_PREDICTIONS = _schema(
     ("dossier_id", _S), ("sector_code", _S), ("probability", PROBABILITY), ("predictor_id", _I)
 )
+# The classifier's results with the day they were delivered.
+PREDICTION_DELIVERIES = _schema(("delivered_on", _D), *[(f.name, f.dataType) for f in RAW_PREDICTIONS])
 RAW_ANNOTATIONS = _schema(("company_id", _S), ("last_modified_date", _L), ("code_list", _S))
 
 # Stage layer: cleaned current state.

@@ -21,13 +21,16 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.columns import epoch_millis_to_date, split_slots, year_week_to_date
+from strata.functions.columns import epoch_millis_to_date, midnight_utc, split_slots, utc_date, year_week_to_date
 from strata.plans import ods, quality, registry
+from strata.plans.stage import PREDICTION_THRESHOLD
 from strata.sources import schemas as S
 from strata.sources.io import cast_to_schema, empty_table, write_and_read
 from strata.streaming.tables import ChangeLogTable
 
-PREDICTION_THRESHOLD_TEXT = "0.800000"
+# Days after its delivery within which a registry mutation confirms a classifier result.
+CONFIRMATION_DAYS = 28
+RESULT_KEYS = ["delivered_on", "dossier_id", "sector_code", "predictor_id"]
 
 
 def read_stream(
@@ -306,6 +309,71 @@ def stream_delivery_week_counts(
     return counts.read(spark)
 
 
+# ---------------------------------------------------------------- results confirmed by the registry
+
+
+def confirmations(results: DataFrame, mutations: DataFrame, days: int = CONFIRMATION_DAYS) -> DataFrame:
+    """Pairs of a classifier result and a registry mutation that confirms it, as a join of streams.
+
+    Time is cut into periods of ``days`` days. A result can only be confirmed in its own period or the
+    next, so each mutation is offered to two periods and the join compares rows of one company, code
+    and period, never a company's whole history.
+    """
+    begin = midnight_utc("delivered_on")
+    period = F.floor(F.unix_date("delivered_on") / F.lit(days))
+    results = results.withColumns({"period": period, "begin": begin, "end": midnight_utc(F.date_add("delivered_on", days))})
+    own = F.floor(F.unix_date(utc_date("confirmed_at")) / F.lit(days))
+    mutations = mutations.withColumn("confirmed_in", F.explode(F.array(own, own - 1)))
+    return results.join(
+        mutations,
+        (F.col("dossier_id") == F.col("company_id"))
+        & (F.col("sector_code") == F.col("main_code"))
+        & (F.col("period") == F.col("confirmed_in"))
+        & (F.col("confirmed_at") >= F.col("begin"))
+        & (F.col("confirmed_at") < F.col("end")),
+    ).select(*RESULT_KEYS, "confirmed_at")
+
+
+def stream_confirmed_predictions(
+    spark: SparkSession,
+    results_source: str,
+    mutations_source: str,
+    work_dir: str,
+    max_files_per_trigger: int | None = None,
+    lateness: str | None = None,
+) -> DataFrame:
+    """Which confident classifier results a registry mutation confirmed within 28 days of delivery.
+
+    Confirmations are appended to ``<work_dir>/confirmations`` while the streams run, confident
+    results to ``<work_dir>/results``. The returned table has each result once, with its earliest
+    confirmation or NULL, so neither repeated rows nor the order of arrival matter.
+
+    By default every row waits for its counterpart for ever, as files may arrive in any order. Where
+    rows are known to arrive at most ``lateness`` (such as ``"90 days"``) out of order, pass it: rows
+    older than that leave the state store, and later ones still are ignored.
+    """
+    stream = read_stream(spark, results_source, S.PREDICTION_DELIVERIES, "parquet", max_files_per_trigger)
+    results = stream.where(F.col("probability") >= F.lit(PREDICTION_THRESHOLD)).dropna(subset=RESULT_KEYS).select(*RESULT_KEYS)
+    stream = read_stream(spark, mutations_source, S.RAW_REGISTRY, "parquet", max_files_per_trigger)
+    mutations = stream.select("company_id", "main_code", F.col("delivered_at").alias("confirmed_at")).dropna()
+    waiting = results
+    if lateness:
+        waiting = results.withColumn("delivered", midnight_utc("delivered_on")).withWatermark("delivered", lateness)
+        mutations = mutations.withWatermark("confirmed_at", lateness)
+
+    found = {"results": results, "confirmations": confirmations(waiting, mutations)}
+    for name, rows in found.items():
+        writer = rows.writeStream.format("parquet").option("path", f"{work_dir}/{name}")
+        _run(writer, f"{work_dir}/checkpoints/{name}")
+    schema = "delivered_on date, dossier_id string, sector_code string, predictor_id int"
+    known = spark.read.schema(schema).parquet(f"{work_dir}/results")
+    confirmed = spark.read.schema(f"{schema}, confirmed_at timestamp").parquet(f"{work_dir}/confirmations")
+    # One aggregation over both: a result itself counts as a row without a confirmation.
+    return known.unionByName(confirmed, allowMissingColumns=True).groupBy(*RESULT_KEYS).agg(
+        F.min("confirmed_at").alias("confirmed_at")
+    )
+
+
 # ---------------------------------------------------------------- stateless routing
 
 
@@ -313,12 +381,10 @@ def stream_confident_predictions(
     spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Append every confident prediction to a Parquet folder, exactly once (file sink)."""
-    from decimal import Decimal
-
     stream = read_stream(spark, source, S.RAW_PREDICTIONS, "parquet", max_files_per_trigger)
     out = f"{work_dir}/confident"
     writer = (
-        stream.where(F.col("probability") >= F.lit(Decimal(PREDICTION_THRESHOLD_TEXT)))
+        stream.where(F.col("probability") >= F.lit(PREDICTION_THRESHOLD))
         .writeStream.format("parquet")
         .option("path", out)
     )

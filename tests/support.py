@@ -15,7 +15,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every input table of ``data_dir`` registered as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
+    for name in [*INPUT_TABLES, "prediction_deliveries"]:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
