@@ -36,6 +36,7 @@ BLOCK_BYTES = 12_000_000
 _CHUNK_BYTES = 8_000_000
 _CHUNK_CODES = 200_000
 _SPREAD = 2_654_435_761
+_SPREAD_64 = np.uint64(0x9E3779B97F4A7C15)
 #: Stands for the end of a text among word hashes.
 _END = np.uint64(0x5BF0A8B1457695E2)
 
@@ -68,6 +69,34 @@ def byte_sequences(texts: list[bytes]) -> np.ndarray:
     return codes[keep]
 
 
+def distinct(codes: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order. Asking for counts makes numpy sort, not hash: far faster here."""
+    return np.unique(codes, return_counts=True)[0]
+
+
+class Positions:
+    """Finds where values lie in an ascending array that holds them all.
+
+    A table of hashes answers nearly every question with one look; values that share a slot with
+    another one are searched for.
+    """
+
+    def __init__(self, values: np.ndarray):
+        self._values = values
+        self._shift = np.uint64(64 - len(values).bit_length() - 2)
+        self._slots = np.zeros(1 << (64 - int(self._shift)), dtype=np.int32)
+        self._slots[self._slot(values)] = np.arange(len(values), dtype=np.int32)
+
+    def _slot(self, values: np.ndarray) -> np.ndarray:
+        return values * _SPREAD_64 >> self._shift
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        at = self._slots[self._slot(wanted)]
+        missed = np.flatnonzero(self._values[at] != wanted)
+        at[missed] = np.searchsorted(self._values, wanted[missed])
+        return at
+
+
 def _learned_texts(batch: pa.RecordBatch) -> list[bytes | None]:
     return [t for t, i in zip(texts_of(batch), batch.column("doc_id").to_pylist()) if not is_held_out(i)]
 
@@ -179,7 +208,7 @@ def _list_sequences(parts: int):
 
     def list_block(block: pa.Table) -> pa.Table:
         texts = [tokens_as_bytes(t) for t in texts_of(block.combine_chunks())]
-        codes = np.unique(np.concatenate([np.unique(byte_sequences(texts[a:b])) for a, b in slices(texts)]))
+        codes = distinct(np.concatenate([distinct(byte_sequences(texts[a:b])) for a, b in slices(texts)]))
         # The same part as ``_part_of_node`` gives.
         suffix = codes >> np.uint64(8) & np.uint64((1 << 8 * PART_DEPTH) - 1)
         part = (suffix * np.uint64(_SPREAD) >> np.uint64(20)) % np.uint64(parts)
@@ -204,7 +233,7 @@ def _part_scorer(short: Broadcast):
 
     def score(asked: pa.Table, nodes: pa.Table) -> pa.Table:
         wanted = [np.frombuffer(c, dtype=np.uint64) for c in asked.column("codes").to_pylist()]
-        codes = np.unique(np.concatenate(wanted))
+        codes = distinct(np.concatenate(wanted))
         tree = TreeScorer(short.value, nodes)
         logs = np.concatenate([tree.log10(codes[i : i + _CHUNK_CODES]) for i in range(0, len(codes), _CHUNK_CODES)])
         logs = logs.astype(np.float32)
@@ -243,7 +272,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _list_words(block: pa.Table) -> pa.Table:
     texts = texts_of(block.combine_chunks())
-    words = np.unique(np.concatenate([_word_hashes(texts[a:b])[0] for a, b in slices(texts)] + [[_END]]).astype(np.uint64))
+    words = distinct(np.concatenate([_word_hashes(texts[a:b])[0] for a, b in slices(texts)] + [np.array([_END])]))
     return pa.table({
         "block": pa.array(np.full(len(words), block.column("block")[0].as_py(), dtype=np.int64)),
         "word": pa.array(words.view(np.int64)),
@@ -293,12 +322,13 @@ def _block_scorer(train_tokens: int, distinct: int):
         order = np.argsort(known)
         known, seen = known[order], vocabulary.column("n").to_numpy()[order]
         logs = np.log10(seen + 0.1)
+        word_at, code_at = Positions(known), Positions(codes)
         end = np.searchsorted(known, _END)
         ids, texts = block.column("doc_id").to_pylist(), texts_of(block.combine_chunks())
         n_tokens, n_known, base, scores, sizes = [], [], [], [], []
         for a, b in slices(texts):
             words, offsets = _word_hashes(texts[a:b])
-            at = np.searchsorted(known, words)
+            at = word_at.find(words)
             per_text = lambda values: np.diff(np.concatenate(([0], np.cumsum(values)))[offsets])
             n_tokens.append(np.diff(offsets) + 1)
             n_known.append(per_text(seen[at] > 0) + int(seen[end] > 0))
@@ -306,7 +336,7 @@ def _block_scorer(train_tokens: int, distinct: int):
             modelled = [tokens_as_bytes(t) for t in texts[a:b]]
             lengths = np.fromiter(map(len, modelled), dtype=np.int64, count=b - a)
             firsts = np.cumsum(lengths) - lengths
-            scores.append(np.add.reduceat(code_logs[np.searchsorted(codes, byte_sequences(modelled))].astype(np.float64), firsts))
+            scores.append(np.add.reduceat(code_logs[code_at.find(byte_sequences(modelled))].astype(np.float64), firsts))
             sizes.append(lengths)
         score = np.concatenate(scores)
         return pa.table({

@@ -231,3 +231,10 @@ def test_mixed_documents_keep_their_columns(docs):
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns
     assert {r.doc_id for r in mixed.collect()} <= set(texts_by_id(docs))
+
+
+def test_positions_are_found_with_and_without_shared_slots():
+    for size in (1, 2, 3, 1000, 50_000):
+        values = np.unique(np.random.default_rng(size).integers(0, 2**63, size).astype(np.uint64))
+        wanted = np.random.default_rng(0).permutation(np.repeat(np.arange(len(values)), 2))
+        assert (context_tree.Positions(values).find(values[wanted]) == wanted).all()
