@@ -60,13 +60,14 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, tokenizer_path):
         start += len(ids)
 
 
-def test_repeated_passages_are_cut(docs):
+@pytest.mark.parametrize("common_runs", [1, repeated_passages.COMMON_RUNS])
+def test_repeated_passages_are_cut(docs, common_runs):
     words = {i: WORD.findall(t or "") for i, t in texts_by_id(docs).items()}
     first = {}
     for i in sorted(words):
         for k in range(len(words[i]) - 49):
             first.setdefault(tuple(words[i][k : k + 50]), i)
-    found = by_id(repeated_passages.remove_repeated_passages(docs))
+    found = by_id(repeated_passages.remove_repeated_passages(docs, common_runs))
     removed = 0
     for i, w in words.items():
         gone = {p for k in range(len(w) - 49) if first[tuple(w[k : k + 50])] < i for p in range(k, k + 50)}
@@ -77,6 +78,12 @@ def test_repeated_passages_are_cut(docs):
     assert removed > 6000
 
 
+def test_a_task_knows_copies_of_what_it_packed():
+    met = repeated_passages._Earliest()
+    # the first one, its own repeat, a later copy, an earlier document, and what was a copy before
+    assert [met.is_copy(7, i) for i in (5, 5, 9, 3, 5)] == [False, False, True, False, True]
+
+
 def test_benchmark_passages_are_found_with_their_place(spark, docs):
     source = texts_by_id(docs)[1]
     items = [("q1", source[200:400]), ("q2", "ONE"), ("q3", None), ("q4", "?!"), (None, "again and again again and")]
