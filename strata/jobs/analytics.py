@@ -18,7 +18,7 @@ from strata.jobs.core import DEFAULT_RUN_TS, next_assignments, run_refresh
 from strata.plans import annotations as ann
 from strata.plans import approx, learning
 from strata.plans import predictions as pred
-from strata.plans import annotation_context, ods, periods, quality, recoding, registry, reports, stage
+from strata.plans import annotation_context, durations, ods, periods, quality, recoding, registry, reliability, reports, stage
 from strata.sources import catalog
 from strata.sources.io import new_run_dir, write_and_read
 
@@ -48,6 +48,21 @@ def trusted_company_code(spark: SparkSession, data_dir: str) -> DataFrame:
     return recoding.trusted_codes(write_and_read(profile, f"{new_run_dir(spark, 'trusted-codes')}/profile"))
 
 
+def _stored_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    profile = reports.company_code_profile(_assignments(spark, data_dir))
+    return write_and_read(profile, f"{new_run_dir(spark, 'likeliest-codes')}/profile")
+
+
+def likeliest_company_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's likeliest code where every source may be wrong, with its probability."""
+    return reliability.likeliest_codes(_stored_profile(spark, data_dir))
+
+
+def source_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each source names the right code, learned from where the sources agree."""
+    return reliability.source_reliability(_stored_profile(spark, data_dir))
+
+
 def source_agreement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often registry, classifier and annotators agree on a company's primary code."""
     profile = reports.company_code_profile(_assignments(spark, data_dir))
@@ -189,6 +204,11 @@ def registry_branch_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.registry_branch_moves(_feed(spark, data_dir, "registry_mutations"))
 
 
+def code_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per division, the share of branches that still have their main code after so many weeks."""
+    return durations.code_retention(_feed(spark, data_dir, "registry_mutations"))
+
+
 # ---------------------------------------------------------------- prediction analytics
 
 
