@@ -21,19 +21,20 @@ COLUMNS = ["source", "company_id", "code", "level", "valid_from", "valid_to"]
 
 
 def _join_intervals(states: DataFrame) -> DataFrame:
-    """Intervals of one (company, code) that adjoin at the same level, as one."""
+    """Intervals of one (company, code) that adjoin at the same level, as one.
+
+    An interval ends where the row before the next interval's first one does. All windows share one
+    order, so the rows are sorted once.
+    """
     w = Window.partitionBy("company_id", "code").orderBy("valid_from")
-    goes_on = (F.lag("valid_to").over(w) == F.col("valid_from")) & (F.lag("level").over(w) == F.col("level"))
-    starts = states.withColumn("_start", F.when(goes_on, 0).otherwise(1))
-    return (
-        starts.withColumn("_run", F.sum("_start").over(w))
-        .groupBy("company_id", "code", "_run")
-        .agg(
-            F.first("level").alias("level"),
-            F.max_by("valid_to", "valid_from").alias("valid_to"),
-            F.min("valid_from").alias("valid_from"),
-        )
-    )
+    before, after = F.lag("valid_to").over(w), F.lead("valid_from").over(w)
+    goes_on = (before == F.col("valid_from")) & (F.lag("level").over(w) == F.col("level"))
+    marked = states.withColumns({"_starts": ~F.coalesce(goes_on, F.lit(False)), "_before": before, "_last": after.isNull()})
+    edges = marked.where("_starts or _last")
+    ends = F.when(F.col("_last"), F.col("valid_to")).when(
+        F.lead("_starts").over(w), F.lead("_before").over(w)
+    ).otherwise(F.lead("valid_to").over(w))
+    return edges.withColumn("valid_to", ends).where("_starts").select("company_id", "code", "level", "valid_from", "valid_to")
 
 
 def manual_history(raw_annotations: DataFrame) -> DataFrame:

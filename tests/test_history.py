@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import epoch_millis_to_date
 from strata.jobs.backfill import assignment_history_all_sources
 from strata.plans import ods, stage
+from strata.plans.history import _join_intervals
 from strata.sources import schemas as S
 from strata.sources.catalog import read_feed, read_input
 from strata.sources.io import empty_table, write_and_read
@@ -44,3 +45,14 @@ def test_adjoining_intervals_differ_in_level(history):
     a, b = history.alias("a"), history.alias("b")
     same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in ("source", "company_id", "code", "level")]
     assert a.join(b, [*same, F.col("a.valid_to") == F.col("b.valid_from")]).isEmpty()
+
+
+def test_joining_intervals_sorts_once(spark):
+    """Rows of a (company, code) are joined where days and levels meet, with one sort of the input."""
+    rows = [("a", "1", "x", 1, 2), ("a", "1", "x", 2, 3), ("a", "1", "y", 3, 5), ("a", "1", "y", 6, 7), ("a", "1", "y", 7, None)]
+    states = spark.createDataFrame(rows, "company_id string, code string, level string, valid_from int, valid_to int")
+    joined = _join_intervals(states)
+    found = {tuple(r) for r in joined.select("level", "valid_from", "valid_to").collect()}
+    assert found == {("x", 1, 3), ("y", 3, 5), ("y", 6, None)}
+    plan = joined._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" in plan and "Aggregate" not in plan
