@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.plans.predictions import truth
-from strata.plans.stage import latest_annotations, latest_registry, select_predictions
+from strata.plans.stage import PREDICTION_THRESHOLD, latest_annotations, latest_registry
 
 CALIBRATION_SCHEMA = "predictor_id int, probability decimal(7,6), calibrated double, rows bigint"
 
@@ -125,10 +125,12 @@ def candidate_features(
     Registry features: the best slot holding the code over the company's branches and the
     share of branches with it as main code. Classifier features: the highest probability for
     the code over all versions, whether it is a version's top code, whether staging keeps it,
-    and how many versions suggest it.
+    and how many versions suggest it. The same whatever the ``run_date``.
+
+    Both feeds are first reduced to one row per company, code and version, which bounds a company's
+    rows by the code list. These are then dealt out by company once, for all later steps.
     """
     reg = latest_registry(raw_registry).where(F.col("company_id").isNotNull())
-    branches = reg.groupBy("company_id").agg(F.count(F.lit(1)).alias("_branches"))
     slots = reg.select(
         "company_id",
         F.inline(
@@ -138,47 +140,45 @@ def candidate_features(
                 F.struct(F.col("code_tertiary").alias("code"), F.lit(3).alias("slot")),
             )
         ),
-    ).where(F.col("code").isNotNull() & (F.col("code") != ""))
-    reg_feats = (
-        slots.groupBy("company_id", "code")
+    ).withColumn("code", F.when(F.col("code") != "", F.col("code")))
+    # every branch has a main slot, so those without a code are kept to count branches
+    held = slots.where(F.col("code").isNotNull() | (F.col("slot") == 1)).groupBy("company_id", "code").agg(
+        F.min("slot").alias("_slot"),
+        F.count(F.when(F.col("slot") == 1, 1)).alias("_as_main"),
+    )
+    # rows without a code or with an impossible probability are no candidates, but staging counts them
+    valid = F.col("sector_code").isNotNull() & F.col("probability").between(0, 1)
+    scored = (
+        raw_predictions.where(F.col("dossier_id").isNotNull() & F.col("predictor_id").isNotNull())
+        .groupBy(F.col("dossier_id").alias("company_id"), "predictor_id", F.col("sector_code").alias("code"))
         .agg(
-            F.min("slot").alias("_slot"),
-            F.count(F.when(F.col("slot") == 1, 1)).alias("_as_main"),
-        )
-        .join(branches, "company_id")
-        .select(
-            "company_id",
-            "code",
-            (F.col("_slot") == 1).cast("double").alias("reg_primary"),
-            (F.col("_slot") == 2).cast("double").alias("reg_secondary"),
-            (F.col("_slot") == 3).cast("double").alias("reg_tertiary"),
-            (F.col("_as_main") / F.col("_branches")).alias("reg_branch_share"),
+            F.max(F.when(valid, F.col("probability"))).alias("_best"),
+            F.coalesce(F.max("probability") >= F.lit(PREDICTION_THRESHOLD), F.lit(False)).alias("_confident"),
         )
     )
-    scored = raw_predictions.where(
-        F.col("dossier_id").isNotNull()
-        & F.col("sector_code").isNotNull()
-        & F.col("predictor_id").isNotNull()
-        & F.col("probability").between(0, 1)
-    )
-    per_version = scored.groupBy("dossier_id", "predictor_id", "sector_code").agg(
-        F.max("probability").alias("best")
-    )
-    w = Window.partitionBy("dossier_id", "predictor_id").orderBy(F.col("best").desc(), "sector_code")
-    ranked = per_version.withColumn("_pos", F.row_number().over(w))
-    pred_feats = ranked.groupBy(
-        F.col("dossier_id").alias("company_id"), F.col("sector_code").alias("code")
-    ).agg(
-        F.max("best").cast("double").alias("pred_probability"),
-        F.max((F.col("_pos") == 1).cast("double")).alias("pred_rank_1"),
-        F.countDistinct("predictor_id").cast("double").alias("pred_versions"),
-    )
-    staged = select_predictions(raw_predictions, run_date).select(
-        "company_id", "code", F.lit(1.0).alias("pred_in_stage")
+    version = Window.partitionBy("company_id", "predictor_id").orderBy(F.col("_best").desc_nulls_last(), "code")
+    company = Window.partitionBy("company_id")
+    rows = (
+        held.unionByName(scored, allowMissingColumns=True)
+        .repartition("company_id")
+        .withColumn("_pos", F.row_number().over(version))
+        .withColumn("_branches", F.sum("_as_main").over(company))
+        .withColumn("_staged", F.max(F.when(F.col("_confident"), F.col("predictor_id"))).over(company))
     )
-    pred_feats = pred_feats.join(staged, ["company_id", "code"], "left")
-    feats = reg_feats.join(pred_feats, ["company_id", "code"], "full_outer")
-    return feats.fillna(0.0, list(FEATURES))
+    flag = lambda condition: F.max(condition.cast("double"))
+    suggested = F.count("_best")
+    feats = rows.where(F.col("code").isNotNull()).groupBy("company_id", "code").agg(
+        flag(F.col("_slot") == 1).alias("reg_primary"),
+        flag(F.col("_slot") == 2).alias("reg_secondary"),
+        flag(F.col("_slot") == 3).alias("reg_tertiary"),
+        F.max(F.col("_as_main") / F.col("_branches")).alias("reg_branch_share"),
+        F.max("_best").cast("double").alias("pred_probability"),
+        flag(F.col("_best").isNotNull() & (F.col("_pos") == 1)).alias("pred_rank_1"),
+        F.when(suggested > 0, flag(F.col("_confident") & (F.col("predictor_id") == F.col("_staged")))).alias("pred_in_stage"),
+        suggested.cast("double").alias("pred_versions"),
+    ).fillna(0.0, list(FEATURES))
+    # what is left has neither a registry slot nor a possible probability
+    return feats.where("pred_versions > 0 or reg_primary + reg_secondary + reg_tertiary > 0")
 
 
 def labelled_candidates(candidates: DataFrame, raw_annotations: DataFrame) -> DataFrame:

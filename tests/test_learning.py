@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from datetime import datetime, timezone
+from decimal import Decimal
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -11,9 +13,11 @@ from pyspark.sql import functions as F
 from strata.jobs import analytics
 from strata.jobs.core import DEFAULT_RUN_TS
 from strata.plans import learning
+from strata.sources import schemas as S
 from strata.sources.catalog import read_feed
 from tests.conftest import data_root
 from tests.support import duck
+from tests.test_plans import plan_text
 
 
 def brute_isotonic(values, weights):
@@ -76,6 +80,29 @@ def test_calibration_matches_brute_force(spark, odd_dir):
         assert 0.0 <= r.calibrated <= 1.0
 
 
+def test_candidate_features_deal_out_companies_once(spark):
+    at = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    reg = spark.createDataFrame(
+        [(2020, 1, "c", "1", "10", "20", None, at), (2020, 1, "c", "2", None, "", None, at)], S.RAW_REGISTRY
+    )
+    pred = spark.createDataFrame(
+        [
+            ("c", "10", Decimal("0.900000"), 1), ("c", "30", Decimal("0.700000"), 1), ("c", "30", Decimal("0.850000"), 2),
+            ("c", "40", Decimal("1.500000"), 2), ("c", None, Decimal("0.990000"), 2), ("d", "", Decimal("0.100000"), 1),
+        ],
+        S.RAW_PREDICTIONS,
+    )
+    feats = learning.candidate_features(reg, pred, DEFAULT_RUN_TS)
+    # one shuffle for each branch's latest row, one for each feed's codes, one to deal out the companies
+    assert plan_text(feats).count("Arguments: hashpartitioning") == 4
+    assert {tuple(r) for r in feats.select("company_id", "code", *learning.FEATURES).collect()} == {
+        ("c", "10", 1.0, 0.0, 0.0, 0.5, 0.9, 1.0, 0.0, 1.0),
+        ("c", "20", 0.0, 1.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0),
+        ("c", "30", 0.0, 0.0, 0.0, 0.0, 0.85, 1.0, 1.0, 2.0),
+        ("d", "", 0.0, 0.0, 0.0, 0.0, 0.1, 1.0, 0.0, 1.0),
+    }
+
+
 def test_suggestions_beat_single_sources_on_held_out_companies(spark):
     data_dir = os.path.join(data_root(), "sf0.1")  # over a thousand held-out companies
     reg = read_feed(spark, data_dir, "registry_mutations")
