@@ -25,7 +25,7 @@ from strata.functions.columns import epoch_millis_to_date, midnight_utc, split_s
 from strata.plans import ods, quality, registry
 from strata.plans.stage import PREDICTION_THRESHOLD
 from strata.sources import schemas as S
-from strata.sources.io import cast_to_schema, empty_table, write_and_read
+from strata.sources.io import cast_to_schema, empty_table, overwrite_table, write_and_read
 from strata.streaming.tables import ChangeLogTable
 
 # Days after its delivery within which a registry mutation confirms a classifier result.
@@ -313,7 +313,7 @@ def stream_delivery_week_counts(
 
 
 def confirmations(results: DataFrame, mutations: DataFrame, days: int = CONFIRMATION_DAYS) -> DataFrame:
-    """Pairs of a classifier result and a registry mutation that confirms it, as a join of streams.
+    """Pairs of a classifier result and a registry mutation that confirms it.
 
     Time is cut into periods of ``days`` days. A result can only be confirmed in its own period or the
     next, so each mutation is offered to two periods and the join compares rows of one company, code
@@ -334,6 +334,35 @@ def confirmations(results: DataFrame, mutations: DataFrame, days: int = CONFIRMA
     ).select(*RESULT_KEYS, "confirmed_at")
 
 
+def _new_confirmations(results: DataFrame, mutations: DataFrame, batch_id: int, lateness: str | None) -> DataFrame:
+    """Confirmations among stored rows that involve a row of this micro-batch.
+
+    Only stored rows near enough in time to match a new one are read: files of other times are
+    skipped by their statistics.
+    """
+    day = {"results": F.col("delivered_on"), "mutations": utc_date("confirmed_at")}
+    stored = {"results": results, "mutations": mutations}
+    earlier = {name: df.where(F.col("batch_id") < batch_id) for name, df in stored.items()}
+    new = {name: df.where(F.col("batch_id") == batch_id) for name, df in stored.items()}
+    if lateness:
+        moment = {"results": midnight_utc("delivered_on"), "mutations": F.col("confirmed_at")}
+        newest = earlier["results"].agg(F.max(moment["results"]).alias("r")).crossJoin(
+            earlier["mutations"].agg(F.max(moment["mutations"]).alias("m"))
+        )
+        # The stream that is further behind decides; nothing is late until both have begun.
+        behind = F.when(F.col("m").isNotNull() & (F.col("r") <= F.col("m")), F.col("r")).when(F.col("r").isNotNull(), F.col("m"))
+        limit = newest.select(F.unix_micros(behind - F.expr(f"INTERVAL {lateness}"))).first()[0]
+        if limit is not None:
+            new = {name: df.where(moment[name] >= F.timestamp_micros(F.lit(limit))) for name, df in new.items()}
+    span = {name: df.agg(F.min(day[name]), F.max(day[name])).first() for name, df in new.items()}
+    first, last = map(F.lit, span["results"])
+    near = (F.col("confirmed_at") >= midnight_utc(first)) & (F.col("confirmed_at") < midnight_utc(F.date_add(last, CONFIRMATION_DAYS)))
+    found = confirmations(new["results"], earlier["mutations"].where(near).unionByName(new["mutations"]))
+    first, last = map(F.lit, span["mutations"])
+    near = F.col("delivered_on").between(F.date_sub(first, CONFIRMATION_DAYS), last)
+    return found.unionByName(confirmations(earlier["results"].where(near), new["mutations"]))
+
+
 def stream_confirmed_predictions(
     spark: SparkSession,
     results_source: str,
@@ -345,31 +374,41 @@ def stream_confirmed_predictions(
     """Which confident classifier results a registry mutation confirmed within 28 days of delivery.
 
     Confirmations are appended to ``<work_dir>/confirmations`` while the streams run, confident
-    results to ``<work_dir>/results``. The returned table has each result once, with its earliest
-    confirmation or NULL, so neither repeated rows nor the order of arrival matter.
-
-    By default every row waits for its counterpart for ever, as files may arrive in any order. Where
-    rows are known to arrive at most ``lateness`` (such as ``"90 days"``) out of order, pass it: rows
-    older than that leave the state store, and later ones still are ignored.
+    results to ``<work_dir>/results`` and dated mutations to ``<work_dir>/mutations``. Each micro-batch
+    writes its own folder in all three, so a replayed one rewrites rather than duplicates, and is
+    matched with the stored rows of its time: nothing waits in memory, however late its counterpart
+    comes. The returned table has each result once, with its earliest confirmation or NULL, so neither
+    repeated rows nor the order of arrival matter.
+
+    With ``lateness`` (such as ``"90 days"``), rows that arrive further out of order than that confirm
+    nothing and are not confirmed.
     """
     stream = read_stream(spark, results_source, S.PREDICTION_DELIVERIES, "parquet", max_files_per_trigger)
     results = stream.where(F.col("probability") >= F.lit(PREDICTION_THRESHOLD)).dropna(subset=RESULT_KEYS).select(*RESULT_KEYS)
     stream = read_stream(spark, mutations_source, S.RAW_REGISTRY, "parquet", max_files_per_trigger)
     mutations = stream.select("company_id", "main_code", F.col("delivered_at").alias("confirmed_at")).dropna()
-    waiting = results
-    if lateness:
-        waiting = results.withColumn("delivered", midnight_utc("delivered_on")).withWatermark("delivered", lateness)
-        mutations = mutations.withWatermark("confirmed_at", lateness)
-
-    found = {"results": results, "confirmations": confirmations(waiting, mutations)}
-    for name, rows in found.items():
-        writer = rows.writeStream.format("parquet").option("path", f"{work_dir}/{name}")
-        _run(writer, f"{work_dir}/checkpoints/{name}")
-    schema = "delivered_on date, dossier_id string, sector_code string, predictor_id int"
-    known = spark.read.schema(schema).parquet(f"{work_dir}/results")
-    confirmed = spark.read.schema(f"{schema}, confirmed_at timestamp").parquet(f"{work_dir}/confirmations")
+    keys = "delivered_on date, dossier_id string, sector_code string, predictor_id int"
+    schemas = {
+        "results": keys,
+        "mutations": "company_id string, main_code string, confirmed_at timestamp",
+        "confirmations": f"{keys}, confirmed_at timestamp",
+    }
+
+    def stored(name: str) -> DataFrame:
+        return spark.read.schema(f"{schemas[name]}, batch_id long").parquet(f"{work_dir}/{name}")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        arrived = {"results": batch.where("delivered_on IS NOT NULL").select(*results.columns),
+                   "mutations": batch.where("confirmed_at IS NOT NULL").select(*mutations.columns)}
+        for name, rows in arrived.items():
+            overwrite_table(rows, f"{work_dir}/{name}/batch_id={batch_id}")
+        found = _new_confirmations(stored("results"), stored("mutations"), batch_id, lateness)
+        overwrite_table(found, f"{work_dir}/confirmations/batch_id={batch_id}")
+
+    both = results.unionByName(mutations, allowMissingColumns=True)
+    _run(both.writeStream.foreachBatch(apply), f"{work_dir}/checkpoint")
     # One aggregation over both: a result itself counts as a row without a confirmation.
-    return known.unionByName(confirmed, allowMissingColumns=True).groupBy(*RESULT_KEYS).agg(
+    return stored("results").unionByName(stored("confirmations"), allowMissingColumns=True).groupBy(*RESULT_KEYS).agg(
         F.min("confirmed_at").alias("confirmed_at")
     )
 

@@ -49,3 +49,21 @@ def test_rows_in_order_need_no_endless_state(spark, tmp_path):
         found[date(2020, month, 1)] = moment if month % 2 else None
     rows = {r[0]: r[4] for r in spark_rows(table)}
     assert {d: m and m.day for d, m in rows.items()} == {d: m and m.day for d, m in found.items()}
+
+
+def test_counterparts_of_any_age_meet_without_state_in_memory(spark, tmp_path):
+    base = str(tmp_path)
+    days = [date(2015, 3, 1), date(2020, 3, 1)]
+    delivered = [[(days[0], "a", "62", 0.9, 1)], [(days[1], "a", "62", 0.9, 1)]]
+    # Each run brings the mutation that belongs to the other run's result.
+    for run, rows in enumerate(delivered):
+        results = spark.createDataFrame(
+            rows, "delivered_on date, dossier_id string, sector_code string, probability double, predictor_id int"
+        )
+        cast_to_schema(results, S.PREDICTION_DELIVERIES).write.parquet(f"{base}/results/{run}")
+        moment = datetime(days[1 - run].year, 3, 9, tzinfo=timezone.utc)
+        mutation = _mutations(spark, [moment]).withColumnRenamed("confirmed_at", "delivered_at")
+        cast_to_schema(mutation, S.RAW_REGISTRY).write.parquet(f"{base}/mutations/{run}")
+        table = jobs.stream_confirmed_predictions(spark, f"{base}/results/*", f"{base}/mutations/*", f"{base}/work")
+        assert [r[4] is not None for r in sorted(spark_rows(table))] == [bool(run)] * (run + 1)
+    assert not list(tmp_path.glob("work/**/state"))
