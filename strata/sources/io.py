@@ -130,9 +130,10 @@ def ensure_tables(
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), name: str | None = None) -> None:
     """Replace the contents of the Parquet folder at ``path`` with ``df``.
 
+    Tables are compressed with zstd: a run writes every table whole, and most columns are ids and codes.
     With ``name``, SQL can query it under that name.
     """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

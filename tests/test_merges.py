@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from strata.operators.transforms import duplicate_keys
 from strata.plans import ods, refresh as rf
 from strata.sources import catalog
 from strata.sources import schemas as S
-from strata.sources.io import new_run_dir
+from strata.sources.io import new_run_dir, overwrite_table
 from tests.support import spark_rows
 
 R1, R2, R3, R4 = (datetime(2024, m, 1, tzinfo=timezone.utc) for m in (1, 2, 3, 4))
@@ -227,3 +228,9 @@ def test_ensure_table_creates_once_and_keeps_rows(spark, tmp_path):
     assert ensure_table(spark, path, S.LANGUAGES).count() == 1
     many = ensure_tables(spark, {"x": (path, S.LANGUAGES), "y": (str(tmp_path / "u"), S.BRANCHES)})
     assert many["x"].count() == 1 and many["y"].count() == 0
+
+
+def test_tables_are_stored_with_zstd(spark, tmp_path):
+    overwrite_table(spark.range(100).coalesce(1), str(tmp_path / "t"))
+    file = next((tmp_path / "t").glob("*.parquet"))
+    assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
